@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tunecast.operators import prepare
 from tunecast.operators.forecast import artist_medians
+from tunecast.operators.matching import MatchIndex
 from tunecast.operators.training import fit_forest, labelled, split_flag, split_metrics
 from tunecast.schemas import CATALOG_COLUMNS, FEATURES
 from tunecast.session import run_dir
@@ -111,6 +112,15 @@ def medians_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(_memo(spark, key, build))
 
 
+def match_index(spark: SparkSession, base_dir: str, max_edits: int = 2) -> MatchIndex:
+    """The matcher's catalog-side tables, written once beside the catalog."""
+    def build() -> str:
+        path = f"{catalog_folder(spark, base_dir)}/match_index_{max_edits}"
+        return MatchIndex.build(catalog_table(spark, base_dir), max_edits).write(path)
+    key = ("index", _fingerprint(spark, base_dir, CATALOG_SOURCES, (max_edits,)))
+    return MatchIndex.read(spark, _memo(spark, key, build), max_edits)
+
+
 def fit_and_save(spark: SparkSession, catalog: DataFrame, out_dir: str, num_trees: int,
                  depth: int, seed: int, features=FEATURES) -> dict:
     """Fit one forest on the seeded training split, save it, measure it."""

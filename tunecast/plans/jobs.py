@@ -213,41 +213,47 @@ def _requests_and_catalog(spark: SparkSession, tables_dir: str):
     return req, artifacts.catalog_table(spark, tables_dir)
 
 
+def _requests_and_index(spark: SparkSession, tables_dir: str):
+    req = textio.parse_requests(Tables(spark, tables_dir).requests)
+    return req, artifacts.match_index(spark, tables_dir)
+
+
 def match_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest catalog row with the request's exact name pair."""
-    req, cat = _requests_and_catalog(spark, tables_dir)
-    return matching.match_exact(req, matching.catalog_pairs(cat))
+    req, index = _requests_and_index(spark, tables_dir)
+    return matching.match_exact(req, index.pairs)
 
 
 def known_name_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each request's artist and title occur in the catalog."""
-    req, cat = _requests_and_catalog(spark, tables_dir)
-    return matching.known_name_flags(req, cat)
+    req, index = _requests_and_index(spark, tables_dir)
+    return matching.known_name_flags(req, index.pairs)
 
 
 def match_fuzzy_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best row of the request's artist whose title covers the request's."""
-    req, cat = _requests_and_catalog(spark, tables_dir)
-    return matching.match_fuzzy_title(req, matching.catalog_pairs(cat))
+    req, index = _requests_and_index(spark, tables_dir)
+    return matching.match_fuzzy_title(req, index)
 
 
 def match_fuzzy_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best row with the request's title whose artist covers the request's."""
-    req, cat = _requests_and_catalog(spark, tables_dir)
-    return matching.match_fuzzy_artist(req, matching.catalog_pairs(cat))
+    req, index = _requests_and_index(spark, tables_dir)
+    return matching.match_fuzzy_artist(req, index)
 
 
 def match_fuzzy_both(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best row covering both the request's artist and title."""
-    req, cat = _requests_and_catalog(spark, tables_dir)
-    return matching.match_fuzzy_both(req, matching.catalog_pairs(cat))
+    req, index = _requests_and_index(spark, tables_dir)
+    return matching.match_fuzzy_both(req, index)
 
 
 def resolve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The match cascade: one feature row, or none, per request."""
     req, cat = _requests_and_catalog(spark, tables_dir)
     meds = artifacts.medians_table(spark, tables_dir)
-    out = forecast.resolve_requests(req, cat, meds)
+    index = artifacts.match_index(spark, tables_dir)
+    out = forecast.resolve_requests(req, cat, meds, index)
     return out.select("request_id", "match_kind", "catalog_id", *FEATURES)
 
 
@@ -262,8 +268,9 @@ def predict_downloads(spark: SparkSession, tables_dir: str,
     """
     req, cat = _requests_and_catalog(spark, tables_dir)
     meds = artifacts.medians_table(spark, tables_dir)
+    index = artifacts.match_index(spark, tables_dir)
     model = artifacts.load_forest(spark, tables_dir)
-    answers = forecast.predict_downloads(req, cat, meds, model)
+    answers = forecast.predict_downloads(req, cat, meds, index, model)
     out_dir = out_dir or run_dir(spark, "predictions")
     answers.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir).select(*REQUEST_OUT)
