@@ -7,6 +7,7 @@ partition, and numbered in two steps: the position inside the partition (from
 number of rows in all earlier partitions.  Only one count per partition reaches
 the offsets table, so its size is bounded by the partition count, not the data.
 A key that holds a third of all rows simply spans several range partitions.
+The numbered rows are checkpointed to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -36,6 +37,11 @@ def number_rows(df: DataFrame, order: list[Column | str], id_col: str = "row_ind
               .sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MONO, F.monotonically_increasing_id()))
+    # Range bounds come from a sample whose rows depend on shuffle fetch
+    # order, so two evaluations may partition differently.  A reliable
+    # checkpoint freezes one partitioning (and survives executor loss) before
+    # it is read twice: once for the counts, once for the ids.
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))

@@ -110,3 +110,125 @@ def split_metrics(model: PipelineModel, train: DataFrame, test: DataFrame) -> di
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+# ------------------------------------------------------------ experiments
+
+TREE_GRID = (100, 150, 200, 250, 300)
+DEPTH_GRID = (10, 15, 20, 25)
+
+
+def folder_bytes(spark, path: str) -> int:
+    """Total size in bytes of the files below ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def split_parts(catalog: DataFrame, seed: int = 42, test_share: float = 0.1):
+    """(train, test) of the labelled catalog by the seeded id hash."""
+    rows = labelled(catalog).withColumn("_is_test", split_flag("catalog_id", seed, test_share))
+    return (rows.where(~F.col("_is_test")).drop("_is_test"),
+            rows.where(F.col("_is_test")).drop("_is_test"))
+
+
+def sweep_forest(catalog: DataFrame, out_dir: str, trees: Sequence[int] = TREE_GRID,
+                 depths: Sequence[int] = DEPTH_GRID, seed: int = 42,
+                 features: Sequence[str] = FEATURES) -> list[dict]:
+    """Fit, save and measure one forest per grid cell on one cached split.
+
+    The split is persisted once and shared by every cell, so the catalog is
+    read and split a single time however large the grid.
+    """
+    spark = catalog.sparkSession
+    train, test = split_parts(catalog.select("catalog_id", *features, LABEL), seed)
+    train, test = train.persist(), test.persist()
+    runs = []
+    try:
+        for depth in depths:
+            for n in trees:
+                model = fit_forest(train, features, n, depth, seed)
+                path = f"{out_dir}/{n}-{depth}"
+                model.write().overwrite().save(path)
+                m = split_metrics(model, train, test)
+                m.update({"num_trees": n, "depth": depth, "model_path": path,
+                          "model_bytes": folder_bytes(spark, path)})
+                runs.append(m)
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return runs
+
+
+def select_model(runs: DataFrame, budget_bytes: int = 50 * 1024 * 1024) -> DataFrame:
+    """The run with the lowest test RMSE whose model fits the size budget;
+    ties go to fewer trees, then smaller depth.  No row when none fits."""
+    fits = runs.where(F.col("model_bytes") <= budget_bytes)
+    return fits.orderBy("test_rmse", "num_trees", "depth").limit(1).select(
+        "num_trees", "depth", "test_rmse", "model_bytes")
+
+
+def error_by_tree_count(rows: DataFrame, features: Sequence[str],
+                        counts: Sequence[int] = (10, 50, 100, 200, 300, 500),
+                        seed: int = 42) -> list[dict]:
+    """Holdout MSE of forests of growing size with the library's default depth."""
+    train, test = split_parts(rows.select("catalog_id", *features, LABEL), seed)
+    train, test = train.persist(), test.persist()
+    out = []
+    try:
+        for n in counts:
+            pipe = forest_pipeline(features, n, 5, seed)
+            model = pipe.fit(train)
+            m = regression_metrics(predict(model, test), LABEL, "prediction")
+            out.append({"num_trees": n, "test_mse": m["mse"]})
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return out
+
+
+def compare_feature_sets(catalog: DataFrame, features: Sequence[str] = FEATURES,
+                         num_trees: int = 110, depth: int = 13, seed: int = 42) -> list[dict]:
+    """Test RMSE and R² of the full feature set and of each leave-one-out set."""
+    train, test = split_parts(catalog.select("catalog_id", *features, LABEL), seed)
+    train, test = train.persist(), test.persist()
+    out = []
+    try:
+        for dropped in ["none", *features]:
+            kept = [f for f in features if f != dropped]
+            model = fit_forest(train, kept, num_trees, depth, seed)
+            m = regression_metrics(predict(model, test), LABEL, "prediction")
+            out.append({"dropped": dropped, "test_rmse": m["rmse"], "test_r2": m["r2"]})
+    finally:
+        train.unpersist()
+        test.unpersist()
+    full = out[0]["test_rmse"]
+    for row in out:
+        row["delta_rmse"] = (row["test_rmse"] - full) if row["dropped"] != "none" else 0.0
+    return out
+
+
+def linear_baseline(rows: DataFrame, features: Sequence[str], label: str = LABEL):
+    """Ordinary least squares with an intercept (normal equations, which Spark
+    solves from distributed X'X sums).  Returns (model, coefficient rows)."""
+    from pyspark.ml.regression import LinearRegression
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    data = assembler.transform(rows.select(*features, label))
+    lr = LinearRegression(featuresCol="features", labelCol=label, solver="normal",
+                          regParam=0.0, fitIntercept=True, standardization=False)
+    model = lr.fit(data)
+    s = model.summary
+    names = list(features) + ["intercept"]
+    coefs = list(model.coefficients) + [model.intercept]
+    try:
+        se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
+    except Exception:
+        se = tv = pv = [None] * len(names)
+    table = [{"term": n, "coefficient": float(c),
+              "std_error": None if e is None else float(e),
+              "t_value": None if t is None else float(t),
+              "p_value": None if p is None else float(p)}
+             for n, c, e, t, p in zip(names, coefs, se, tv, pv)]
+    table = [table[-1]] + table[:-1]
+    return model, assembler, table

@@ -287,3 +287,376 @@ def train_forest(spark: SparkSession, tables_dir: str, num_trees: int = 110,
                         "test_rmse", "train_mse", "test_mse", "train_variance_ratio",
                         "test_variance_ratio", "train_r2", "test_r2")
 
+
+
+# ---------------------------------------------------------- profiles
+
+def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct songs with missing values filled by exact column medians."""
+    from tunecast.operators.profile import impute_median as impute
+    return impute(Tables(spark, tables_dir).songs)
+
+
+def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of every numeric song column."""
+    from tunecast.operators.profile import profile_columns as profile
+    return profile(Tables(spark, tables_dir).songs)
+
+
+def screen_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric song columns that are constant or mostly missing or zero."""
+    from tunecast.operators.profile import screen_features as screen
+    return screen(Tables(spark, tables_dir).songs)
+
+
+def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of each catalog feature with the label."""
+    from tunecast.operators.profile import feature_correlations as corr
+    return corr(artifacts.catalog_table(spark, tables_dir))
+
+
+def hotness_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotness distribution of highly downloaded catalog songs."""
+    from tunecast.operators.profile import hotness_histogram as hist
+    return hist(artifacts.catalog_table(spark, tables_dir))
+
+
+# ------------------------------------------------------- vocabularies
+
+def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense ids for distinct normalised artists and titles."""
+    from tunecast.operators import vocabulary as vocab
+    return vocab.build_vocabulary(vocab.song_names(Tables(spark, tables_dir).songs))
+
+
+def encode_names(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Artist and title ids for every song; both vocabularies are written."""
+    from tunecast.operators import vocabulary as vocab
+    songs = Tables(spark, tables_dir).songs
+    out_dir = out_dir or run_dir(spark, "vocabulary")
+    vocab.build_vocabulary(vocab.song_names(songs)).write.mode("overwrite") \
+        .partitionBy("kind").parquet(f"{out_dir}/vocabulary")
+    written = spark.read.parquet(f"{out_dir}/vocabulary")
+    return vocab.encode_names(songs, written)
+
+
+def name_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct normalised names in songs, in sales and in both."""
+    from tunecast.operators import vocabulary as vocab
+    t = Tables(spark, tables_dir)
+    return vocab.name_overlap(t.songs, t.downloads)
+
+
+def name_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song names absent from the sales table, sorted."""
+    from tunecast.operators import vocabulary as vocab
+    t = Tables(spark, tables_dir)
+    return vocab.name_difference(t.songs, t.downloads)
+
+
+# ------------------------------------------------------------ sampling
+
+def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Seeded 90/10 split of the labelled catalog."""
+    from tunecast.operators.training import train_test_split as split
+    return split(artifacts.catalog_table(spark, tables_dir), seed)
+
+
+def sample_with_rest(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Fixed-size 10% sample of the catalog and its complement."""
+    from tunecast.operators.sampling import sample_with_rest as sample
+    return sample(artifacts.catalog_table(spark, tables_dir), "catalog_id", 0.1, seed)
+
+
+def stratified_sample(spark: SparkSession, tables_dir: str, n: int = 100,
+                      seed: int = 42) -> DataFrame:
+    """Up to n labelled songs per confidence level and download band."""
+    from tunecast.operators import sampling
+    t = Tables(spark, tables_dir)
+    population = sampling.labelled_population(prepare.attach_downloads(t.songs, t.downloads))
+    return sampling.stratified_sample(population, n=n, seed=seed).select(
+        *sampling.SAMPLE_COLUMNS)
+
+
+# ------------------------------------------------------------ training
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label and feature vector per labelled catalog row."""
+    from tunecast.operators.training import assemble_features as assemble
+    return assemble(artifacts.catalog_table(spark, tables_dir))
+
+
+def score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floored forecasts of the saved forest for every catalog row."""
+    from tunecast.operators.training import score_rows as score
+    model = artifacts.load_forest(spark, tables_dir)
+    return score(model, artifacts.catalog_table(spark, tables_dir))
+
+
+def save_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of the fitted forest before and after a save and reload in
+    a fresh session."""
+    from pyspark.ml import PipelineModel
+    from tunecast.operators.training import fit_forest, split_parts
+    catalog = artifacts.catalog_table(spark, tables_dir)
+    train, _ = split_parts(catalog)
+    model = fit_forest(train)
+    path = f"{run_dir(spark, 'models')}/forest"
+    model.write().overwrite().save(path)
+    fresh = spark.newSession()
+    reloaded = PipelineModel.load(path)
+    before = model.transform(catalog).select("catalog_id", F.col("prediction").alias("before"))
+    after = reloaded.transform(fresh.read.parquet(artifacts.catalog_path(spark, tables_dir))) \
+        .select("catalog_id", F.col("prediction").alias("after"))
+    out_dir = run_dir(spark, "model_check")
+    before.join(after, "catalog_id").write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def _runs_frame(spark: SparkSession, runs: list[dict]) -> DataFrame:
+    from tunecast.operators.evaluate import metrics_frame
+    return metrics_frame(spark, runs)
+
+
+def sweep_forest(spark: SparkSession, tables_dir: str, trees=None, depths=None,
+                 seed: int = 42) -> DataFrame:
+    """One forest per grid cell on a shared split; models and metrics written."""
+    from tunecast.operators import training
+    from tunecast.operators.evaluate import write_run_metrics
+    trees = trees or training.TREE_GRID
+    depths = depths or training.DEPTH_GRID
+    out_dir = run_dir(spark, "sweep")
+    runs = training.sweep_forest(artifacts.catalog_table(spark, tables_dir), f"{out_dir}/models",
+                                 trees, depths, seed)
+    frame = _runs_frame(spark, runs)
+    write_run_metrics(frame, f"{out_dir}/metrics")
+    return spark.read.parquet(f"{out_dir}/metrics").select(
+        "num_trees", "depth", "model_bytes", "train_rows", "test_rows", "train_rmse",
+        "test_rmse", "train_mse", "test_mse", "train_variance_ratio", "test_variance_ratio",
+        "train_r2", "test_r2")
+
+
+def write_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sweep's metrics stored one folder per '<trees>-<depth>' and read back."""
+    from tunecast.operators.evaluate import write_run_metrics as write
+    runs = sweep_forest(spark, tables_dir)
+    path = write(runs, f"{run_dir(spark, 'run_metrics')}")
+    return spark.read.parquet(path).select(
+        "run_name", "num_trees", "depth", "train_rmse", "test_rmse", "train_mse", "test_mse",
+        "train_variance_ratio", "test_variance_ratio")
+
+
+def select_model(spark: SparkSession, tables_dir: str,
+                 budget_bytes: int = 50 * 1024 * 1024) -> DataFrame:
+    """Best sweep run whose saved model fits the size budget."""
+    from tunecast.operators.training import select_model as select
+    return select(sweep_forest(spark, tables_dir), budget_bytes)
+
+
+def _baseline_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cat = artifacts.catalog_table(spark, tables_dir, extended=True)
+    return cat.where(F.col("dow_conf").isNotNull() & F.col("norm_duration").isNotNull())
+
+
+BASELINE_FEATURES = FEATURES + ["norm_year", "norm_duration"]
+
+
+def linear_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares coefficients with standard errors, t and p values."""
+    from tunecast.operators.training import linear_baseline as ols
+    _, _, table = ols(_baseline_rows(spark, tables_dir), BASELINE_FEATURES)
+    return spark.createDataFrame(
+        table, "term string, coefficient double, std_error double, t_value double, "
+               "p_value double")
+
+
+def residual_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Residual quantiles of the linear baseline beside normal quantiles."""
+    from statistics import NormalDist
+    from tunecast.operators.quantiles import quantiles
+    from tunecast.operators.training import linear_baseline as ols
+    rows = _baseline_rows(spark, tables_dir)
+    model, assembler, _ = ols(rows, BASELINE_FEATURES)
+    fitted = model.transform(assembler.transform(rows.select(*BASELINE_FEATURES, "dow_conf")))
+    resid = fitted.select((F.col("dow_conf") - F.col("prediction")).alias("r"),
+                          F.lit("all").alias("_g"))
+    probs = [round(i / 100, 2) for i in range(1, 100)]
+    qs = quantiles(resid, ["_g"], "r", probs)
+    normal = spark.createDataFrame([(p, NormalDist().inv_cdf(p)) for p in probs],
+                                   "p double, normal_quantile double")
+    return qs.select("p", F.col("quantile").alias("residual_quantile")) \
+        .join(F.broadcast(normal), "p").select("p", "residual_quantile", "normal_quantile")
+
+
+def error_by_tree_count(spark: SparkSession, tables_dir: str,
+                        counts=(10, 50, 100, 200, 300, 500)) -> DataFrame:
+    """Holdout MSE of an eight-feature forest as trees are added."""
+    from tunecast.operators.training import error_by_tree_count as curve
+    rows = curve(_baseline_rows(spark, tables_dir), BASELINE_FEATURES, counts)
+    return spark.createDataFrame([(r["num_trees"], r["test_mse"]) for r in rows],
+                                 "num_trees int, test_mse double")
+
+
+def compare_feature_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout error with each feature left out of the forest."""
+    from tunecast.operators.training import compare_feature_sets as compare
+    rows = compare(artifacts.catalog_table(spark, tables_dir))
+    return spark.createDataFrame(
+        [(r["dropped"], r["test_rmse"], r["test_r2"], r["delta_rmse"]) for r in rows],
+        "dropped string, test_rmse double, test_r2 double, delta_rmse double")
+
+
+# ------------------------------------------------------------- evaluation
+
+def _truth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request, the label of the lowest catalog row with its exact pair."""
+    req, cat = _requests_and_catalog(spark, tables_dir)
+    exact = matching.match_exact(req, matching.catalog_pairs(cat))
+    return exact.join(cat.select("catalog_id", F.col("dow_conf").alias("truth")), "catalog_id") \
+        .where(F.col("truth").isNotNull()).select("request_id", "truth")
+
+
+def pair_with_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each forecast beside the request's true label."""
+    preds = predict_downloads(spark, tables_dir)
+    return preds.join(_truth(spark, tables_dir), "request_id").select(
+        "request_id", "predicted_downloads", "truth",
+        (F.col("predicted_downloads") - F.col("truth")).alias("error"))
+
+
+def mse_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean squared error of the forest and of a zero forecast."""
+    from tunecast.operators.evaluate import mse_by_model as grade
+    paired = pair_with_truth(spark, tables_dir)
+    forest = paired.select(F.lit("forest").alias("model"),
+                           F.col("predicted_downloads").alias("prediction"), "truth")
+    zero = paired.select(F.lit("zero").alias("model"), F.lit(0).alias("prediction"), "truth")
+    return grade(forest.unionByName(zero))
+
+
+def evaluate_predictions(spark: SparkSession, tables_dir: str, n: int = 100,
+                         seed: int = 42) -> DataFrame:
+    """Stratified labelled songs sent through the request path; absolute
+    error summarised per confidence level and download band."""
+    from tunecast.operators.evaluate import error_summary
+    sample = stratified_sample(spark, tables_dir, n, seed)
+    numbered = sample.withColumn("request_id", F.xxhash64(
+        "track_id", "norm_artistname", "norm_title", "confidence", "dow_conf"))
+    requests = numbered.select(
+        "request_id", F.concat_ws(";", F.coalesce("norm_artistname", F.lit("")),
+                                  F.coalesce("norm_title", F.lit(""))).alias("line"),
+        F.current_timestamp().alias("received_at"))
+    parsed = textio.parse_requests(requests)
+    cat = artifacts.catalog_table(spark, tables_dir)
+    answers = forecast.predict_downloads(
+        parsed, cat, artifacts.medians_table(spark, tables_dir),
+        artifacts.match_index(spark, tables_dir), artifacts.load_forest(spark, tables_dir))
+    errors = numbered.join(answers.select("request_id", "predicted_downloads"), "request_id") \
+        .withColumn("error", F.abs(F.col("predicted_downloads") - F.col("dow_conf")))
+    out_dir = run_dir(spark, "evaluation")
+    errors.write.mode("overwrite").partitionBy("confidence", "band").parquet(f"{out_dir}/errors")
+    written = spark.read.parquet(f"{out_dir}/errors")
+    return error_summary(written, ["confidence", "band"], "error", "mae")
+
+
+# --------------------------------------------------------------- text io
+
+def export_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog's nine columns as exported (rounded to six decimals)."""
+    from tunecast.sources.sinks import export_rows
+    return export_rows(artifacts.catalog_table(spark, tables_dir))
+
+
+def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported catalog text read back with its declared schema."""
+    from tunecast.sources.sinks import read_catalog as read
+    return read(spark, f"{artifacts.catalog_folder(spark, tables_dir)}/catalog_text")
+
+
+def read_catalog_zero_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gzip export read for lookup with missing numbers as zero."""
+    from tunecast.sources.sinks import read_catalog_zero_filled as read
+    return read(spark, f"{artifacts.catalog_folder(spark, tables_dir)}/catalog_text_gz")
+
+
+def write_delimited(spark: SparkSession, tables_dir: str, single_file: bool = True) -> DataFrame:
+    """Play totals written as ';' text with a header and read back."""
+    from tunecast.schemas import PLAY_TOTALS
+    from tunecast.sources.sinks import read_delimited, write_delimited as write
+    t = Tables(spark, tables_dir)
+    path = f"{run_dir(spark, 'delimited')}/play_totals"
+    write(prepare.remove_mismatches(t.plays, t.mismatch_log), path, single_file=single_file)
+    return read_delimited(spark, path, PLAY_TOTALS)
+
+
+# ---------------------------------------------------------------- tracks
+
+def _tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Tables(spark, tables_dir).tracks
+
+
+def extract_track_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-width timbre and pitch features per track; unreadable records
+    are reported aside and the table is written as ';' text."""
+    from tunecast.operators import tracks as tr
+    from tunecast.sources.sinks import write_delimited as write
+    good, bad = tr.well_formed(_tracks(spark, tables_dir))
+    out_dir = run_dir(spark, "track_features")
+    bad.select("track_id").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    feats = tr.extract_track_features(good)
+    feats.write.mode("overwrite").parquet(f"{out_dir}/features")
+    written = spark.read.parquet(f"{out_dir}/features")
+    write(written, f"{out_dir}/features_text")
+    return written
+
+
+def attach_audio_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs with their tracks' bucket features."""
+    from tunecast.operators import tracks as tr
+    t = Tables(spark, tables_dir)
+    return tr.attach_audio_features(t.songs, tr.extract_track_features(t.tracks))
+
+
+def array_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tunecast.operators import tracks as tr
+    return tr.array_means(_tracks(spark, tables_dir))
+
+
+def array_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tunecast.operators import tracks as tr
+    return tr.array_extremes(_tracks(spark, tables_dir))
+
+
+def bucket_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tunecast.operators import tracks as tr
+    return tr.bucket_features(_tracks(spark, tables_dir))
+
+
+def leading_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tunecast.operators import tracks as tr
+    return tr.leading_terms(_tracks(spark, tables_dir))
+
+
+def term_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tunecast.operators import tracks as tr
+    return tr.term_scores(_tracks(spark, tables_dir))
+
+
+def term_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tunecast.operators import tracks as tr
+    return tr.term_value(_tracks(spark, tables_dir))
+
+
+def artist_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tunecast.operators import tracks as tr
+    return tr.artist_counts(_tracks(spark, tables_dir))
+
+
+def format_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tunecast.operators import tracks as tr
+    return tr.format_series(_tracks(spark, tables_dir))
+
+
+def track_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tunecast.operators import tracks as tr
+    return tr.track_features(_tracks(spark, tables_dir))

@@ -75,3 +75,5 @@ FEATURES = ["mean_price", "norm_song_hotness", "artist_hotttnesss", "bin_plays",
 DOUBLE_FEATURES = ["mean_price", "norm_song_hotness", "artist_hotttnesss",
                    "artist_familiarity", "loudness"]
 LABEL = "dow_conf"
+
+PLAY_TOTALS = _struct([("song_id", S), ("plays", L)])
