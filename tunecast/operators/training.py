@@ -50,6 +50,9 @@ def forest_pipeline(features: Sequence[str] = FEATURES, num_trees: int = 110, de
     """Assembler + regression forest (variance impurity, 'auto' feature subsets)."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features",
                                 handleInvalid="keep")
+    # Deep trees split many nodes per level: caching node ids on the executors
+    # and a larger node-group budget cut the number of passes over the data.
+    params = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10, **params}
     forest = RandomForestRegressor(featuresCol="features", labelCol=label,
                                    predictionCol="prediction", numTrees=num_trees,
                                    maxDepth=depth, impurity="variance",
@@ -135,26 +138,33 @@ def split_parts(catalog: DataFrame, seed: int = 42, test_share: float = 0.1):
 
 def sweep_forest(catalog: DataFrame, out_dir: str, trees: Sequence[int] = TREE_GRID,
                  depths: Sequence[int] = DEPTH_GRID, seed: int = 42,
-                 features: Sequence[str] = FEATURES) -> list[dict]:
+                 features: Sequence[str] = FEATURES, parallelism: int = 4) -> list[dict]:
     """Fit, save and measure one forest per grid cell on one cached split.
 
     The split is persisted once and shared by every cell, so the catalog is
-    read and split a single time however large the grid.
+    read and split a single time however large the grid.  Up to
+    ``parallelism`` cells are fitted at once: each fit is a sequence of small
+    Spark jobs, and concurrent jobs keep the cluster busy between them.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = catalog.sparkSession
     train, test = split_parts(catalog.select("catalog_id", *features, LABEL), seed)
     train, test = train.persist(), test.persist()
-    runs = []
+
+    def cell(n: int, depth: int) -> dict:
+        model = fit_forest(train, features, n, depth, seed)
+        path = f"{out_dir}/{n}-{depth}"
+        model.write().overwrite().save(path)
+        m = split_metrics(model, train, test)
+        m.update({"num_trees": n, "depth": depth, "model_path": path,
+                  "model_bytes": folder_bytes(spark, path)})
+        return m
+
+    grid = [(n, depth) for depth in depths for n in trees]
     try:
-        for depth in depths:
-            for n in trees:
-                model = fit_forest(train, features, n, depth, seed)
-                path = f"{out_dir}/{n}-{depth}"
-                model.write().overwrite().save(path)
-                m = split_metrics(model, train, test)
-                m.update({"num_trees": n, "depth": depth, "model_path": path,
-                          "model_bytes": folder_bytes(spark, path)})
-                runs.append(m)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            runs = list(pool.map(lambda c: cell(*c), grid))
     finally:
         train.unpersist()
         test.unpersist()

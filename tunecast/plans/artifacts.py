@@ -148,3 +148,23 @@ def forest(spark: SparkSession, base_dir: str, num_trees: int = 110, depth: int
 def load_forest(spark: SparkSession, base_dir: str, **params) -> PipelineModel:
     """Load the saved forest (the scoring jobs never train)."""
     return PipelineModel.load(forest(spark, base_dir, **params)["model_path"])
+
+
+def sweep(spark: SparkSession, base_dir: str, trees=None, depths=None, seed: int = 42) -> dict:
+    """The tuning sweep for ``base_dir``: run once, then reused.
+
+    Returns {"runs": [...], "metrics_path": path of the per-run metrics}.
+    """
+    from tunecast.operators import training
+    from tunecast.operators.evaluate import metrics_frame, write_run_metrics
+    trees = tuple(trees or training.TREE_GRID)
+    depths = tuple(depths or training.DEPTH_GRID)
+    key = ("sweep", _fingerprint(spark, base_dir, CATALOG_SOURCES, (trees, depths, seed)))
+
+    def build() -> dict:
+        out = f"{catalog_folder(spark, base_dir)}/sweep"
+        runs = training.sweep_forest(catalog_table(spark, base_dir), f"{out}/models",
+                                     trees, depths, seed)
+        path = write_run_metrics(metrics_frame(spark, runs), f"{out}/metrics")
+        return {"runs": runs, "metrics_path": path}
+    return _memo(spark, key, build)

@@ -413,27 +413,17 @@ def save_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir)
 
 
-def _runs_frame(spark: SparkSession, runs: list[dict]) -> DataFrame:
-    from tunecast.operators.evaluate import metrics_frame
-    return metrics_frame(spark, runs)
+SWEEP_COLUMNS = ["num_trees", "depth", "model_bytes", "train_rows", "test_rows", "train_rmse",
+                 "test_rmse", "train_mse", "test_mse", "train_variance_ratio",
+                 "test_variance_ratio", "train_r2", "test_r2"]
 
 
 def sweep_forest(spark: SparkSession, tables_dir: str, trees=None, depths=None,
                  seed: int = 42) -> DataFrame:
-    """One forest per grid cell on a shared split; models and metrics written."""
-    from tunecast.operators import training
-    from tunecast.operators.evaluate import write_run_metrics
-    trees = trees or training.TREE_GRID
-    depths = depths or training.DEPTH_GRID
-    out_dir = run_dir(spark, "sweep")
-    runs = training.sweep_forest(artifacts.catalog_table(spark, tables_dir), f"{out_dir}/models",
-                                 trees, depths, seed)
-    frame = _runs_frame(spark, runs)
-    write_run_metrics(frame, f"{out_dir}/metrics")
-    return spark.read.parquet(f"{out_dir}/metrics").select(
-        "num_trees", "depth", "model_bytes", "train_rows", "test_rows", "train_rmse",
-        "test_rmse", "train_mse", "test_mse", "train_variance_ratio", "test_variance_ratio",
-        "train_r2", "test_r2")
+    """One forest per grid cell on a shared split; models and metrics written
+    (metrics partitioned by run)."""
+    result = artifacts.sweep(spark, tables_dir, trees, depths, seed)
+    return spark.read.parquet(result["metrics_path"]).select(*SWEEP_COLUMNS)
 
 
 def write_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
