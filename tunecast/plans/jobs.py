@@ -270,9 +270,11 @@ def predict_downloads(spark: SparkSession, tables_dir: str,
     meds = artifacts.medians_table(spark, tables_dir)
     index = artifacts.match_index(spark, tables_dir)
     model = artifacts.load_forest(spark, tables_dir)
-    answers = forecast.predict_downloads(req, cat, meds, index, model)
+    cached: list = []
+    answers = forecast.predict_downloads(req, cat, meds, index, model, cached)
     out_dir = out_dir or run_dir(spark, "predictions")
     answers.write.mode("overwrite").parquet(out_dir)
+    forecast.release(cached)
     return spark.read.parquet(out_dir).select(*REQUEST_OUT)
 
 
@@ -538,13 +540,16 @@ def evaluate_predictions(spark: SparkSession, tables_dir: str, n: int = 100,
         F.current_timestamp().alias("received_at"))
     parsed = textio.parse_requests(requests)
     cat = artifacts.catalog_table(spark, tables_dir)
+    cached: list = []
     answers = forecast.predict_downloads(
         parsed, cat, artifacts.medians_table(spark, tables_dir),
-        artifacts.match_index(spark, tables_dir), artifacts.load_forest(spark, tables_dir))
+        artifacts.match_index(spark, tables_dir), artifacts.load_forest(spark, tables_dir),
+        cached)
     errors = numbered.join(answers.select("request_id", "predicted_downloads"), "request_id") \
         .withColumn("error", F.abs(F.col("predicted_downloads") - F.col("dow_conf")))
     out_dir = run_dir(spark, "evaluation")
     errors.write.mode("overwrite").partitionBy("confidence", "band").parquet(f"{out_dir}/errors")
+    forecast.release(cached)
     written = spark.read.parquet(f"{out_dir}/errors")
     return error_summary(written, ["confidence", "band"], "error", "mae")
 
