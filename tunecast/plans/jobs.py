@@ -9,7 +9,7 @@ before returning what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunecast.functions import features as fx
@@ -655,3 +655,19 @@ def format_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tunecast.operators import tracks as tr
     return tr.track_features(_tracks(spark, tables_dir))
+
+
+def match_kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per match kind with their share and mean, min and max
+    forecast: how the cascade's branches split the incoming requests."""
+    answers = predict_downloads(spark, tables_dir)
+    # At most six rows, one per match kind: a window over all of them is tiny.
+    total = F.sum("requests").over(Window.partitionBy(F.lit(1)))
+    per_kind = answers.groupBy("match_kind").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.avg("predicted_downloads").alias("mean_forecast"),
+        F.min("predicted_downloads").alias("min_forecast"),
+        F.max("predicted_downloads").alias("max_forecast"))
+    return per_kind.select("match_kind", "requests",
+                           (F.col("requests") / total).alias("share"),
+                           "mean_forecast", "min_forecast", "max_forecast")
