@@ -31,3 +31,16 @@ def tokens(c: Column | str) -> Column:
     """White-space separated words of a (normalised) name; [] for an empty name."""
     c = F.col(c) if isinstance(c, str) else c
     return F.filter(F.split(c, WHITESPACE), lambda t: t != F.lit(""))
+
+
+def spread_null_key(key: Column | str, row_id: Column | str) -> Column:
+    """A join key that never matches when ``key`` is NULL, yet spreads.
+
+    NULL keys of an outer join's preserved side would all hash to one task;
+    replacing them with a per-row value that starts with U+0001 spreads them
+    over all tasks.  A normalised name can never start with U+0001 (it is
+    trimmed of characters up to U+0020), so no false match is possible.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    row_id = F.col(row_id) if isinstance(row_id, str) else row_id
+    return F.coalesce(key, F.concat(F.lit("\u0001"), row_id.cast("string")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunecast.functions import features as fx
-from tunecast.functions.text import normalize_text
+from tunecast.functions.text import normalize_text, spread_null_key
 from tunecast.operators.numbering import number_rows
 from tunecast.operators.quantiles import column_median_values, fill_missing
 from tunecast.schemas import CATALOG_COLUMNS, DOUBLE_FEATURES
@@ -121,11 +121,12 @@ def attach_downloads(songs: DataFrame, downloads: DataFrame,
     left = distinct_songs(songs, needed).select(
         *song_columns, normalize_text("artist_name").alias("norm_artistname"),
         normalize_text("title").alias("norm_title"))
+    left = left.select("*", spread_null_key("norm_artistname", "track_id").alias("_k_artist"),
+                       spread_null_key("norm_title", "track_id").alias("_k_title"))
     right = downloads.distinct().select(
-        normalize_text("artist").alias("_dl_artist"), normalize_text("title").alias("_dl_title"),
+        normalize_text("artist").alias("_k_artist"), normalize_text("title").alias("_k_title"),
         "mean_price", "downloads", "confidence")
-    cond = (left["norm_artistname"] == right["_dl_artist"]) & (left["norm_title"] == right["_dl_title"])
-    return left.join(right, cond, "left").drop("_dl_artist", "_dl_title")
+    return left.join(right, ["_k_artist", "_k_title"], "left").drop("_k_artist", "_k_title")
 
 
 def unmatched_songs(songs: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -167,9 +168,11 @@ def catalog_rows(songs: DataFrame, plays: DataFrame, downloads: DataFrame,
     base = distinct_songs(songs, CATALOG_SONG_COLUMNS).select(
         "*", normalize_text("artist_name").alias("norm_artistname"),
         normalize_text("title").alias("norm_title"))
+    base = base.select("*",
+                       spread_null_key("norm_artistname", "track_id").alias("_dl_artist"),
+                       spread_null_key("norm_title", "track_id").alias("_dl_title"))
     totals = remove_mismatches(plays, mismatch_log).withColumnRenamed("plays", "_plays_total")
-    cond = (base["norm_artistname"] == sales["_dl_artist"]) & (base["norm_title"] == sales["_dl_title"])
-    joined = base.join(totals, "song_id", "left").join(sales, cond, "left")
+    joined = base.join(totals, "song_id", "left").join(sales, ["_dl_artist", "_dl_title"], "left")
     cols = [
         "norm_title", "norm_artistname", "mean_price",
         fx.clean_hotness("song_hotttnesss").alias("norm_song_hotness"),
