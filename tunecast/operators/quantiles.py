@@ -23,7 +23,11 @@ _IDX, _START, _N, _RANK, _P = "_q_idx", "_q_start", "_q_n", "_q_rank", "_q_p"
 def _numbered(df: DataFrame, groups: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
     vals = df.select(*groups, F.col(value).cast("double").alias(value)).where(
         F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc()]
+    # A random last key splits runs of equal values (a hot group whose column
+    # holds few distinct values) over several range partitions; which of two
+    # equal values comes first does not change any order statistic.
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc(),
+                                                           F.rand(17).asc()]
     numbered = number_rows(vals, order, _IDX)
     stats = numbered.groupBy(*groups).agg(F.min(_IDX).alias(_START), F.count(F.lit(1)).alias(_N))
     return numbered, stats
