@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what the SQL returns."""
+"""Each job with a SQL statement of its result returns exactly what DuckDB returns."""
 
 from __future__ import annotations
 

@@ -2,8 +2,8 @@
 
 A track row carries its whole analysis as arrays, so every feature is a
 projection over that row: one narrow stage, no shuffle beyond dropping
-repeated rows.  Slices of shared value lists (the layout of the original
-per-file analysis format) are regrouped with an explode and an equi-join on
+repeated rows.  Slices of shared value lists (the layout of per-file
+analysis formats) are regrouped with an explode and an equi-join on
 positions, never by copying a shared list into every track's row.
 """
 
