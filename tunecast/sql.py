@@ -1,9 +1,8 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""SQL statements (DuckDB dialect) of the results of jobs that SQL can state.
 
 Each statement lives in a ``.sql`` file beside the operator module that
-computes the same result, named for the query; the tests run it over the same
-tables registered as views and compare.  ``{normalize(x)}``-style helpers are
-not needed: the files are plain SQL.
+computes the same result, named for the job; the tests run it over the same
+tables registered as views and compare the rows.
 """
 
 from __future__ import annotations
