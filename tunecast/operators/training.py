@@ -60,9 +60,30 @@ def forest_pipeline(features: Sequence[str] = FEATURES, num_trees: int = 110, de
     return Pipeline(stages=[assembler, forest])
 
 
+LABEL_CAP_QUANTILE = 0.99
+
+
+def capped_label(train: DataFrame, quantile: float | None = LABEL_CAP_QUANTILE) -> DataFrame:
+    """The training rows with the label capped at its ``quantile``.
+
+    The sales table holds rare extreme download figures; left as they are,
+    a few of them dominate the leaves they fall in and the forest does worse
+    than forecasting the mean.  Capping only the training label (from a
+    bounded-memory quantile sketch) keeps every row and leaves evaluation on
+    the true labels.
+    """
+    if quantile is None:
+        return train
+    cap = train.agg(F.percentile_approx(LABEL, quantile, 10000)).first()[0]
+    if cap is None:
+        return train
+    return train.withColumn(LABEL, F.least(F.col(LABEL), F.lit(float(cap))))
+
+
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURES, num_trees: int = 110,
-               depth: int = 13, seed: int = 42, **params) -> PipelineModel:
-    rows = train.select(*features, LABEL)
+               depth: int = 13, seed: int = 42, label_cap: float | None = LABEL_CAP_QUANTILE,
+               **params) -> PipelineModel:
+    rows = capped_label(train.select(*features, LABEL), label_cap)
     return forest_pipeline(features, num_trees, depth, seed, **params).fit(rows)
 
 
@@ -188,8 +209,7 @@ def error_by_tree_count(rows: DataFrame, features: Sequence[str],
     out = []
     try:
         for n in counts:
-            pipe = forest_pipeline(features, n, 5, seed)
-            model = pipe.fit(train)
+            model = fit_forest(train, features, n, 5, seed)
             m = regression_metrics(predict(model, test), LABEL, "prediction")
             out.append({"num_trees": n, "test_mse": m["mse"]})
     finally:
