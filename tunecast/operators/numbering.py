@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunecast.session import sync_checkpoint_dir
+
 _PID, _MONO, _N, _OFF = "_nr_pid", "_nr_mono", "_nr_count", "_nr_offset"
 
 
@@ -41,6 +43,7 @@ def number_rows(df: DataFrame, order: list[Column | str], id_col: str = "row_ind
     # order, so two evaluations may partition differently.  A reliable
     # checkpoint freezes one partitioning (and survives executor loss) before
     # it is read twice: once for the counts, once for the ids.
+    sync_checkpoint_dir(df.sparkSession)
     ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

@@ -70,3 +70,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tunecast/{job}/{uuid.uuid4().hex}"
+
+
+def sync_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's checkpoint folder at the session's setting when the
+    context has none yet (``Dataset.checkpoint`` reads the context's)."""
+    jsc = spark.sparkContext._jsc.sc()
+    if not jsc.getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
