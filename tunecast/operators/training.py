@@ -159,7 +159,7 @@ def split_parts(catalog: DataFrame, seed: int = 42, test_share: float = 0.1):
 
 def sweep_forest(catalog: DataFrame, out_dir: str, trees: Sequence[int] = TREE_GRID,
                  depths: Sequence[int] = DEPTH_GRID, seed: int = 42,
-                 features: Sequence[str] = FEATURES, parallelism: int = 4) -> list[dict]:
+                 features: Sequence[str] = FEATURES, parallelism: int = 8) -> list[dict]:
     """Fit, save and measure one forest per grid cell on one cached split.
 
     The split is persisted once and shared by every cell, so the catalog is
