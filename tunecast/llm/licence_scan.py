@@ -32,17 +32,19 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, "[ \n]+"), "")
 
 
-def _template_table(spark: SparkSession, templates: list[tuple[str, str, str]], threshold: float) -> Column:
-    """The templates as a constant array of (order, licence, notice, bigrams, low, high)."""
+def _template_table(spark: SparkSession, templates: list[tuple[str, str, str]], threshold: float) -> tuple[Column, Column]:
+    """The templates as a constant array of (order, licence, notice, bigrams, low,
+    high), and the constant array of all their bigrams."""
     rows = (spark.createDataFrame([(i, *t) for i, t in enumerate(templates)],
                                   "i int, licence string, notice string, text string")
             .withColumn("words", _words(_normal(F.col("text"))))
             .withColumn("bigrams", _bigrams(F.col("words"))).where(F.size("bigrams") > 0).collect())
     ratio = threshold / (2 - threshold)
-    return F.array(*[F.struct(
+    table = F.array(*[F.struct(
         F.lit(-r.i).alias("order"), F.lit(r.licence).alias("licence"), F.lit(r.notice).alias("notice"),
         F.lit(r.bigrams).alias("bigrams"), F.lit(len(r.bigrams) * ratio - 1e-9).alias("low"),
         F.lit(len(r.bigrams) / ratio + 1e-9).alias("high")) for r in rows])
+    return table, F.lit(sorted({b for r in rows for b in r.bigrams}))
 
 
 def scan_licences(docs: DataFrame, templates: list[tuple[str, str, str]] | None = None,
@@ -57,9 +59,8 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str, str]] | None
     repeated rows count as one document; other columns are ignored.
     """
     templates = templates or TEMPLATES
-    table = _template_table(docs.sparkSession, templates, threshold)
+    table, known = _template_table(docs.sparkSession, templates, threshold)
     longest = slack * max(len(text) for _, _, text in templates)
-    known = F.array_distinct(F.flatten(F.transform(table, lambda t: t["bigrams"])))
 
     def best(bigrams: Column) -> Column:
         n = F.size(bigrams)

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunecast.llm.decontaminate import find_leaks
 from tunecast.llm.licence_scan import scan_licences
 from tunecast.llm.line_dedup import drop_repeated_lines
+from tunecast.llm.main_text import extract_main_text
+from tunecast.llm.near_duplicates import near_duplicates
 from tunecast.llm.quality_rules import quality_verdicts
+from tunecast.llm.text_encoder import default_tokenizer
+from tunecast.llm.token_files import read_token_files, write_token_files
+from tunecast.llm.toxicity import score_toxicity
+from tunecast.llm.word_table import digests, encode_and_decode
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +41,35 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that repeat an earlier run."""
     return drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files and list each document as read back."""
+    files = write_token_files(_table(spark, tables_dir, "documents"),
+                              default_tokenizer("word_bpe_49k.json"), end_id=2)
+    return read_token_files(files)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, tables_dir, "labels").where(~held_out)
+    return (score_toxicity(_table(spark, tables_dir, "documents"), labels)
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "evidence"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's ids and of the text they decode to."""
+    return digests(encode_and_decode(_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                                     default_tokenizer("byte_bpe_50k.json")))
