@@ -57,13 +57,19 @@ def shared_dir(spark: SparkSession) -> str:
     return str(path).rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The shared folder in use: the session's setting, else the one set on the
+    context, else ``fallback``, else a folder in the warehouse, which executors
+    reach as well.  Only the last two are set here."""
     path = spark.conf.get(CHECKPOINT_CONF, None)
+    on_context = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not path and on_context.isDefined():
+        return str(on_context.get())
     if not path:
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        path = fallback
-    spark.sparkContext.setCheckpointDir(path)
+        path = fallback or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.conf.set(CHECKPOINT_CONF, path)
+    if not on_context.isDefined():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
