@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Python counts these control characters as white space, the library doesn't.
@@ -19,9 +21,9 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class TextEncoder:
-    """``encode(text)`` → ids as little-endian bytes of ``dtype``."""
+    """Ids of texts, as little-endian bytes of ``dtype``."""
 
-    def __init__(self, path: str, known: dict[str, bytes] | None = None, most_words: int = 500_000):
+    def __init__(self, path: str, known: dict[str, bytes] | None = None, most_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -31,7 +33,7 @@ class TextEncoder:
         self.dtype = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.known, self.most_words = known or {}, most_words
-        self.seen: dict[str, bytes] = {}
+        self.table = dict(self.known)
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids by one library call, without the word table."""
@@ -44,20 +46,24 @@ class TextEncoder:
             return None
         return _WORDS.findall(text)
 
-    def encode(self, text: str) -> bytes:
-        words = self.split(text)
-        if words is None:
-            return self.whole([text])[0]
-        known, seen = self.known, self.seen
-        new = [w for w in set(words) if w not in known and w not in seen]
-        if new:
-            if len(seen) > self.most_words:
-                seen.clear()
-                new = [w for w in set(words) if w not in known]
-            seen.update(zip(new, self.whole(new)))
-        if not known:
-            return b"".join(map(seen.__getitem__, words))
-        return b"".join([known[w] if w in known else seen[w] for w in words])
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text.  Pass some hundred at a time: their words are held at once."""
+        split = [self.split(t) for t in texts]
+        new = set().union(*filter(None, split)) - self.table.keys()
+        if len(self.table) + len(new) > len(self.known) + self.most_words:
+            self.table = dict(self.known)
+            new = set().union(*filter(None, split)) - self.table.keys()
+        words = list(new)
+        self.table.update(zip(words, self.whole(words)))
+        return [self.whole([t])[0] if w is None else b"".join(map(self.table.__getitem__, w))
+                for t, w in zip(texts, split)]
+
+
+def slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
+    """Cut batches into frames of at most ``rows`` rows, to bound a task's memory."""
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch.iloc[k:k + rows]
 
 
 def default_tokenizer(name: str) -> str:

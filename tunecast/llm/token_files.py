@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunecast.llm.store import stored
-from tunecast.llm.text_encoder import TextEncoder
+from tunecast.llm.text_encoder import TextEncoder, slices
 from tunecast.session import run_dir
 
 BLOCK = 1 << 16
@@ -112,9 +112,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = TextEncoder(tokenizer)
         end = b"" if end_id is None else np.array([end_id], encoder.dtype).tobytes()
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"].astype(object), "width": int(encoder.dtype[-1]),
-                                "ids": [encoder.encode(t or "") + end for t in batch["text"]]})
+        for batch in slices(batches):
+            yield pd.DataFrame({"id": batch["id"].to_numpy(), "width": int(encoder.dtype[-1]),
+                                "ids": [i + end for i in encoder.encode(batch["text"].fillna("").tolist())]})
 
     return source.mapInPandas(run, f"id {source.schema['id'].dataType.simpleString()}, width int, ids binary")
 

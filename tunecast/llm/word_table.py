@@ -9,7 +9,6 @@ in the id-to-piece table of the vocabulary.
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,9 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunecast.llm.text_encoder import TextEncoder
+from tunecast.llm.text_encoder import TextEncoder, slices
 
-_FLUSH = 400_000
+_FLUSH = 150_000
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -85,10 +84,10 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, most_words: int = 200_000
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = TextEncoder(tokenizer, table.value)
         piece = pieces(encoder)
-        for batch in batches:
-            ids = [np.frombuffer(encoder.encode(t or ""), encoder.dtype) for t in batch["text"]]
+        for batch in slices(batches):
+            ids = [np.frombuffer(i, encoder.dtype) for i in encoder.encode(batch["text"].fillna("").tolist())]
             yield pd.DataFrame({
-                "id": batch["id"], "ids": [i.astype("i4") for i in ids],
+                "id": batch["id"].to_numpy(), "ids": [i.astype("i4") for i in ids],
                 "decoded": [b"".join(map(piece.__getitem__, i.tolist())).decode("utf-8", "replace")
                             for i in ids]})
 
@@ -100,10 +99,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, most_words: int = 200_000
 
 def digests(encoded: DataFrame) -> DataFrame:
     """n_tokens and SHA-256 of the ids (decimal, joined by commas) and of the decoded text."""
-    @F.pandas_udf("string")
-    def ids_digest(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: hashlib.sha256(",".join(map(str, x.tolist())).encode()).hexdigest())
-
     return encoded.select(*[c for c in encoded.columns if c not in ("ids", "decoded")],
-                          F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
+                          F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
