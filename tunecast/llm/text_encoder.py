@@ -23,7 +23,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 class TextEncoder:
     """Ids of texts, as little-endian bytes of ``dtype``."""
 
-    def __init__(self, path: str, known: dict[str, bytes] | None = None, most_words: int = 200_000):
+    def __init__(self, path: str, known: dict[str, bytes] | None = None, most_words: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -38,7 +38,7 @@ class TextEncoder:
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids by one library call, without the word table."""
         return [np.array(e.ids, self.dtype).tobytes()
-                for e in self.library.encode_batch(texts, add_special_tokens=False)]
+                for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def split(self, text: str) -> list[str] | None:
         """Words of a text, or None when it must be encoded whole."""
