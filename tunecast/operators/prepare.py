@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunecast.functions import features as fx
@@ -68,16 +68,13 @@ def attach_popularity(songs: DataFrame, plays: DataFrame, likes: DataFrame,
 def rank_by_likes(likes: DataFrame, k: int | None = None) -> DataFrame:
     """Tracks by like count, most liked first, ties by track_id; optional top k.
 
-    The full ranking is numbered by a range-partitioned sort; a top-k keeps
-    the per-partition top k before one small final sort.
+    The ranking is numbered by a range-partitioned sort, so no task ranks all rows.
     """
     jams = count_likes(likes)
     order = [F.col("jams").desc(), F.col("track_id").asc()]
-    if k is not None:
-        top = jams.orderBy(*order).limit(k)
-        w = Window.orderBy(*order)
-        return top.select("track_id", "jams", F.row_number().over(w).cast("int").alias("rank"))
     ranked = number_rows(jams, order, "rank", start=1)
+    if k is not None:
+        ranked = ranked.where(F.col("rank") <= k)
     return ranked.select("track_id", "jams", F.col("rank").cast("int"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tunecast.functions import arrays as ax
 from tunecast.operators.numbering import number_rows
@@ -37,22 +38,21 @@ def well_formed(tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def bucket_features(tracks: DataFrame, skip_boundaries: bool = False) -> DataFrame:
     """(track_id, timbre_means, pitch_means) per distinct track."""
-    t = distinct_tracks(tracks, ["track_id", "segments_timbre", "segments_pitches"])
-    return t.select("track_id",
-                    ax.bucket_means("segments_timbre", skip_boundaries=skip_boundaries)
-                    .alias("timbre_means"),
-                    ax.bucket_means("segments_pitches", skip_boundaries=skip_boundaries)
-                    .alias("pitch_means"))
+    # Summarised in the scan's stage, so that only the means are shuffled.
+    return tracks.select("track_id",
+                         ax.bucket_means("segments_timbre", skip_boundaries=skip_boundaries)
+                         .alias("timbre_means"),
+                         ax.bucket_means("segments_pitches", skip_boundaries=skip_boundaries)
+                         .alias("pitch_means")).dropDuplicates(["track_id"])
 
 
 def extract_track_features(tracks: DataFrame, digits: int = 3) -> DataFrame:
     """Ids plus timbre1..12 and pitch1..12 bucket means rounded to ``digits``."""
-    t = distinct_tracks(tracks, [*SONG_IDS, "segments_timbre", "segments_pitches"])
     timbre = ax.bucket_means("segments_timbre")
     pitch = ax.bucket_means("segments_pitches")
     cols = [F.round(F.get(timbre, i), digits).alias(f"timbre{i + 1}") for i in range(SEGMENTS)]
     cols += [F.round(F.get(pitch, i), digits).alias(f"pitch{i + 1}") for i in range(SEGMENTS)]
-    return t.select(*SONG_IDS, *cols)
+    return tracks.select(*SONG_IDS, *cols).dropDuplicates(["track_id"])
 
 
 FEATURE_COLUMNS = [f"timbre{i}" for i in range(1, 13)] + [f"pitch{i}" for i in range(1, 13)]
@@ -65,9 +65,7 @@ def attach_audio_features(songs: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def array_means(tracks: DataFrame) -> DataFrame:
-    t = distinct_tracks(tracks, ["track_id", "segments_pitches", "segments_timbre",
-                                 "segments_loudness_max", "beats_start", "tatums_start"])
-    return t.select("track_id", *_mean_columns())
+    return tracks.select("track_id", *_mean_columns()).dropDuplicates(["track_id"])
 
 
 def _mean_columns() -> list:
@@ -86,8 +84,7 @@ def _extreme_columns() -> list:
 
 
 def array_extremes(tracks: DataFrame) -> DataFrame:
-    t = distinct_tracks(tracks, ["track_id", "beats_start", "segments_pitches"])
-    return t.select("track_id", *_extreme_columns())
+    return tracks.select("track_id", *_extreme_columns()).dropDuplicates(["track_id"])
 
 
 def leading_terms(tracks: DataFrame, k: int = 3) -> DataFrame:
@@ -122,8 +119,6 @@ def format_series(tracks: DataFrame) -> DataFrame:
 def track_features(tracks: DataFrame, k: int = 3, digits: int = 3) -> DataFrame:
     """The wide per-track row: scalars, array means and extremes, leading
     terms, term scores and artist counts; doubles rounded outside arrays."""
-    t = tracks.dropDuplicates(["track_id"])
-
     def r(c):
         return F.round(c, digits)
     cols = ["track_id", "song_id", "artist_id", r(F.col("duration")).alias("duration"),
@@ -137,7 +132,7 @@ def track_features(tracks: DataFrame, k: int = 3, digits: int = 3) -> DataFrame:
              ax.term_scores("artist_terms_freq", "artist_terms_weight", k).alias("scores"),
              ax.tag_count("artist_mbtags_count").alias("tag_count"),
              F.size("similar_artists").alias("similar_count")]
-    return t.select(*cols)
+    return tracks.select(*cols).dropDuplicates(["track_id"])
 
 
 def regroup_by_offsets(index: DataFrame, shared: DataFrame, group: str = "g",
@@ -190,7 +185,7 @@ def scan_track_files(spark: SparkSession, root: str, file_format: str = "json",
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if file_format == "json":
-        schema = TRACKS.add("_corrupt_record", "string")
+        schema = StructType([*TRACKS.fields, StructField("_corrupt_record", StringType())])
         df = (reader.schema(schema).option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", "_corrupt_record").json(root)
               .withColumn("file_path", F.col("_metadata.file_path")))
@@ -200,4 +195,9 @@ def scan_track_files(spark: SparkSession, root: str, file_format: str = "json",
         return tracks, rejects
     df = reader.option("ignoreCorruptFiles", "true").format(file_format).schema(TRACKS) \
         .load(root).withColumn("file_path", F.col("_metadata.file_path"))
-    return df, df.where(F.lit(False)).select("file_path")
+    # A file that gave no record is unreadable or holds none.
+    listing = spark.read.option("recursiveFileLookup", "true").format("binaryFile")
+    if glob:
+        listing = listing.option("pathGlobFilter", glob)
+    files = listing.load(root).select(F.col("_metadata.file_path").alias("file_path"))
+    return df, files.join(df.select("file_path").distinct(), "file_path", "left_anti")

@@ -52,7 +52,8 @@ def forest_pipeline(features: Sequence[str] = FEATURES, num_trees: int = 110, de
                                 handleInvalid="keep")
     # Deep trees split many nodes per level: caching node ids on the executors
     # and a larger node-group budget cut the number of passes over the data.
-    params = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10, **params}
+    params = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10,
+              "minInstancesPerNode": LEAF_ROWS, **params}
     forest = RandomForestRegressor(featuresCol="features", labelCol=label,
                                    predictionCol="prediction", numTrees=num_trees,
                                    maxDepth=depth, impurity="variance",
@@ -60,30 +61,14 @@ def forest_pipeline(features: Sequence[str] = FEATURES, num_trees: int = 110, de
     return Pipeline(stages=[assembler, forest])
 
 
-LABEL_CAP_QUANTILE = 0.99
-
-
-def capped_label(train: DataFrame, quantile: float | None = LABEL_CAP_QUANTILE) -> DataFrame:
-    """The training rows with the label capped at its ``quantile``.
-
-    The sales table holds rare extreme download figures; left as they are,
-    a few of them dominate the leaves they fall in and the forest does worse
-    than forecasting the mean.  Capping only the training label (from a
-    bounded-memory quantile sketch) keeps every row and leaves evaluation on
-    the true labels.
-    """
-    if quantile is None:
-        return train
-    cap = train.agg(F.percentile_approx(LABEL, quantile, 10000)).first()[0]
-    if cap is None:
-        return train
-    return train.withColumn(LABEL, F.least(F.col(LABEL), F.lit(float(cap))))
+#: Least training rows in a leaf, for every forest.  Rare extreme sales figures
+#: would otherwise fill leaves of their own and spoil the forecasts around them.
+LEAF_ROWS = 50
 
 
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURES, num_trees: int = 110,
-               depth: int = 13, seed: int = 42, label_cap: float | None = LABEL_CAP_QUANTILE,
-               **params) -> PipelineModel:
-    rows = capped_label(train.select(*features, LABEL), label_cap)
+               depth: int = 13, seed: int = 42, **params) -> PipelineModel:
+    rows = train.select(*features, LABEL)
     return forest_pipeline(features, num_trees, depth, seed, **params).fit(rows)
 
 

@@ -406,7 +406,7 @@ def save_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'models')}/forest"
     model.write().overwrite().save(path)
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(fresh).load(path)
     before = model.transform(catalog).select("catalog_id", F.col("prediction").alias("before"))
     after = reloaded.transform(fresh.read.parquet(artifacts.catalog_path(spark, tables_dir))) \
         .select("catalog_id", F.col("prediction").alias("after"))
@@ -574,7 +574,7 @@ def read_catalog_zero_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, f"{artifacts.catalog_folder(spark, tables_dir)}/catalog_text_gz")
 
 
-def write_delimited(spark: SparkSession, tables_dir: str, single_file: bool = True) -> DataFrame:
+def write_delimited(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
     """Play totals written as ';' text with a header and read back."""
     from tunecast.schemas import PLAY_TOTALS
     from tunecast.sources.sinks import read_delimited, write_delimited as write

@@ -23,7 +23,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", single_file: bool
     NULL and the empty string are written as empty fields.  ``single_file``
     funnels the rows through one task and should be kept for small outputs.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     writer = (out.write.mode(mode).option("sep", sep).option("header", True)
               .option("quote", NO_QUOTE).option("escapeQuotes", False)
               .option("nullValue", "").option("emptyValue", ""))
@@ -55,9 +55,12 @@ def export_catalog(catalog: DataFrame, path: str, compressed_path: str | None =
                    digits: int = 6) -> DataFrame:
     """Write the catalog as unquoted ';'-separated text (and a gzip copy)."""
     rows = export_rows(catalog, digits)
-    write_delimited(rows, path)
+    text = rows.select(*[
+        F.col(f.name).try_cast(f"decimal(38,{digits})").alias(f.name)
+        if isinstance(f.dataType, T.DoubleType) else F.col(f.name) for f in rows.schema.fields])
+    write_delimited(text, path)
     if compressed_path:
-        write_delimited(rows, compressed_path, compression="gzip")
+        write_delimited(text, compressed_path, compression="gzip")
     return rows
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunecast.functions.text import normalize_text
+from tunecast.functions.text import EDGE_CONTROL, normalize_text
 from tunecast.schemas import SONG_FIELDS
 
 # A decimal number as Java's Double.parseDouble reads it: optional white space
@@ -77,7 +77,7 @@ def read_songs_lenient(lines: DataFrame, value: str = "value") -> DataFrame:
         if kind == "raw":
             c = raw
         elif kind == "text":
-            c = F.trim(raw)
+            c = F.regexp_replace(raw, EDGE_CONTROL, "")
         elif kind == "int":
             c = F.coalesce(parse_int(raw), F.lit(sentinel))
         else:
