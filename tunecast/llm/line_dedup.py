@@ -22,17 +22,17 @@ from tunecast.llm.store import stored
 
 
 def _common_prefix(a: Column, b: Column) -> Column:
-    """Number of leading elements in which two arrays of (pos, h) agree on h."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x["h"].eqNullSafe(y["h"])), False)
+    """Number of leading elements in which two arrays agree."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
     return F.when(differs > 0, differs - 1).otherwise(F.least(F.size(a), F.size(b))).cast("int")
 
 
 def fingerprints(docs: DataFrame, run_words: int, noise_words: int,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Selected shingles: g (hash), id, document key, pos, lines before and from pos on.
+    """Selected shingles: g (hash), id, document key, line, hashes before and from it on.
 
     Lines are compared without white space at their ends; lines without a word
-    take no part.
+    take no part and are not numbered.
     """
     lines = (docs.select(F.col(id_col).alias("id"), doc_key(id_col, text_col).alias(KEY),
                          F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
@@ -44,31 +44,33 @@ def fingerprints(docs: DataFrame, run_words: int, noise_words: int,
     in_doc = Window.partitionBy(KEY).orderBy("pos")
     placed = lines.withColumn(
         "start", F.coalesce(F.sum("n").over(in_doc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    placed = placed.withColumn("line", F.row_number().over(in_doc) - 1)
     by_word = Window.partitionBy(KEY).orderBy("start")
     shingle = by_word.rangeBetween(0, noise_words - 1)
-    line = F.struct("pos", "h")
-    # A run reaches at most run_words lines past its last fingerprint's first line.
+    # A run starts at most run_words − noise_words words, hence lines, before its
+    # first fingerprint, and ends within run_words lines after its last one.
     marked = (placed
               .withColumn("g", F.when(F.sum("n").over(shingle) >= noise_words,
                                       F.xxhash64(F.collect_list("h").over(shingle))))
-              .withColumn("before", F.collect_list(line).over(by_word.rowsBetween(-run_words, -1)))
-              .withColumn("after", F.collect_list(line).over(by_word.rowsBetween(0, 2 * run_words))))
-    least = F.min(F.when(F.col("g").isNotNull(), F.struct("g", "pos"))).over(
+              .withColumn("before", F.collect_list("h").over(by_word.rowsBetween(noise_words - run_words, -1)))
+              .withColumn("after", F.collect_list("h").over(by_word.rowsBetween(0, 2 * run_words))))
+    least = F.min(F.when(F.col("g").isNotNull(), F.struct("g", "line"))).over(
         by_word.rangeBetween(0, run_words - noise_words))
     chosen = marked.withColumn("least", least)
     # A shingle is selected when it is the least of some window that starts at
     # or before it, within the window's width.
-    winners = F.collect_set("least.pos").over(by_word.rangeBetween(noise_words - run_words, 0))
+    winners = F.collect_set("least.line").over(by_word.rangeBetween(noise_words - run_words, 0))
     return (chosen.withColumn("winners", winners)
-            .where(F.col("g").isNotNull() & F.array_contains("winners", F.col("pos")))
-            .select("g", "id", KEY, "pos", "before", "after"))
+            .where(F.col("g").isNotNull() & F.array_contains("winners", F.col("line")))
+            .select("g", "id", KEY, "line", "before", "after"))
 
 
 def repeated_runs(docs: DataFrame, run_words: int = 50, noise_words: int = 40,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Line ranges (document key, from_line, to_line) that repeat an earlier run."""
+    """Ranges (document key, from_line, to_line) of lines with words, numbered from
+    0, that repeat an earlier run."""
     prints = stored(fingerprints(docs, run_words, noise_words, id_col, text_col), "line_prints")
-    place = F.struct("id", KEY, "pos")
+    place = F.struct("id", KEY, "line")
     first = (prints.groupBy("g").agg(F.min(place).alias("at"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("g", "at"))
     found = prints.join(first, "g")
@@ -79,10 +81,8 @@ def repeated_runs(docs: DataFrame, run_words: int = 50, noise_words: int = 40,
     return (later.withColumn("back", back)
             .withColumn("ahead", _common_prefix(F.col("after"), F.col("after0")))
             .where("ahead > 0")
-            .select(KEY,
-                    F.when(F.col("back") > 0, F.get(F.reverse("before"), F.col("back") - 1)["pos"])
-                    .otherwise(F.col("pos")).alias("from_line"),
-                    F.get("after", F.col("ahead") - 1)["pos"].alias("to_line")))
+            .select(KEY, (F.col("line") - F.col("back")).alias("from_line"),
+                    (F.col("line") + F.col("ahead") - 1).alias("to_line")))
 
 
 def drop_repeated_lines(docs: DataFrame, run_words: int = 50, noise_words: int = 40,
@@ -96,9 +96,12 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = 50, noise_words: int =
     runs = (repeated_runs(docs, run_words, noise_words, id_col, text_col)
             .groupBy(KEY).agg(F.collect_set(F.struct("from_line", "to_line")).alias("_runs")))
     keyed = docs.withColumn(KEY, doc_key(id_col, text_col)).join(runs, KEY, "left")
-    gone = F.flatten(F.transform("_runs", lambda r: F.sequence(r["from_line"], r["to_line"])))
+    gone = F.flatten(F.transform("_runs", lambda r: F.sequence(
+        F.get("_worded", r["from_line"]), F.get("_worded", r["to_line"]))))
     return (keyed
             .withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split(text_col, "\n")))
+            .withColumn("_worded", F.filter(F.sequence(F.lit(0), F.size("_lines") - 1),
+                                            lambda i: F.get("_lines", i).rlike(r"[^ \t-\r]")))
             .withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone))
             .withColumn(text_col, F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(
                 F.array_join(F.transform("_kept", lambda i: F.get("_lines", i)), "\n")))
