@@ -17,7 +17,7 @@ def test_small_numbers_are_written_with_six_decimals(spark, tmp_path):
     out = sinks.export_catalog(spark.createDataFrame([tuple(row)], CATALOG), str(tmp_path / "c"))
     text = "".join(open(p).read() for p in glob.glob(f"{tmp_path}/c/part-*"))
     assert ";0.000196;" in text and "E-" not in text
-    assert 0.000196 in out.first()
+    assert out.first()["mean_price"] == 0.000196
 
 
 def test_single_file_is_a_choice(spark, tmp_path):
