@@ -27,9 +27,15 @@ def _common_prefix(a: Column, b: Column) -> Column:
     return F.when(differs > 0, differs - 1).otherwise(F.least(F.size(a), F.size(b))).cast("int")
 
 
+def _line_hashes(text: Column) -> Column:
+    """Hash of each line that holds a word, without the white space at its ends."""
+    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    return F.transform(worded, lambda line: F.xxhash64(F.trim(F.translate(line, "\r\t", "  "))))
+
+
 def fingerprints(docs: DataFrame, run_words: int, noise_words: int,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Selected shingles: g (hash), id, document key, line, hashes before and from it on.
+    """Selected shingles: g (hash), id, document key, line.
 
     Lines are compared without white space at their ends; lines without a word
     take no part and are not numbered.
@@ -47,13 +53,8 @@ def fingerprints(docs: DataFrame, run_words: int, noise_words: int,
     placed = placed.withColumn("line", F.row_number().over(in_doc) - 1)
     by_word = Window.partitionBy(KEY).orderBy("start")
     shingle = by_word.rangeBetween(0, noise_words - 1)
-    # A run starts at most run_words − noise_words words, hence lines, before its
-    # first fingerprint, and ends within run_words lines after its last one.
-    marked = (placed
-              .withColumn("g", F.when(F.sum("n").over(shingle) >= noise_words,
-                                      F.xxhash64(F.collect_list("h").over(shingle))))
-              .withColumn("before", F.collect_list("h").over(by_word.rowsBetween(noise_words - run_words, -1)))
-              .withColumn("after", F.collect_list("h").over(by_word.rowsBetween(0, 2 * run_words))))
+    marked = placed.withColumn("g", F.when(F.sum("n").over(shingle) >= noise_words,
+                                           F.xxhash64(F.collect_list("h").over(shingle))))
     least = F.min(F.when(F.col("g").isNotNull(), F.struct("g", "line"))).over(
         by_word.rangeBetween(0, run_words - noise_words))
     chosen = marked.withColumn("least", least)
@@ -62,7 +63,7 @@ def fingerprints(docs: DataFrame, run_words: int, noise_words: int,
     winners = F.collect_set("least.line").over(by_word.rangeBetween(noise_words - run_words, 0))
     return (chosen.withColumn("winners", winners)
             .where(F.col("g").isNotNull() & F.array_contains("winners", F.col("line")))
-            .select("g", "id", KEY, "line", "before", "after"))
+            .select("g", "id", KEY, "line"))
 
 
 def repeated_runs(docs: DataFrame, run_words: int = 50, noise_words: int = 40,
@@ -73,7 +74,18 @@ def repeated_runs(docs: DataFrame, run_words: int = 50, noise_words: int = 40,
     place = F.struct("id", KEY, "line")
     first = (prints.groupBy("g").agg(F.min(place).alias("at"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("g", "at"))
-    found = prints.join(first, "g")
+    # Only repeated fingerprints are given the lines around them.  A run starts at
+    # most run_words − noise_words words, hence lines, before its first
+    # fingerprint, and ends within run_words lines after its last one.
+    lines = (docs.select(doc_key(id_col, text_col).alias(KEY), _line_hashes(F.col(text_col)).alias("lines"))
+             .dropDuplicates([KEY]))
+    reach = run_words - noise_words
+    found = stored(
+        prints.join(first, "g").join(lines, KEY)
+        .withColumn("before", F.slice("lines", F.greatest(F.col("line") - reach, F.lit(0)) + 1,
+                                      F.least(F.col("line"), F.lit(reach))))
+        .withColumn("after", F.slice("lines", F.col("line") + 1, F.lit(2 * run_words + 1)))
+        .drop("lines"), "repeated_prints")
     source = (found.where(place.eqNullSafe(F.col("at")))
               .select("g", F.col("before").alias("before0"), F.col("after").alias("after0")))
     later = (found.where(~place.eqNullSafe(F.col("at"))).drop("at").join(source, "g"))
