@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunecast.llm.keys import KEY, doc_key
+from tunecast.llm.settle import settled
 from tunecast.llm.store import stored
 
 
@@ -110,13 +111,14 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = 50, noise_words: int =
     keyed = docs.withColumn(KEY, doc_key(id_col, text_col)).join(runs, KEY, "left")
     gone = F.flatten(F.transform("_runs", lambda r: F.sequence(
         F.get("_worded", r["from_line"]), F.get("_worded", r["to_line"]))))
-    return (keyed
-            .withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split(text_col, "\n")))
-            .withColumn("_worded", F.filter(F.sequence(F.lit(0), F.size("_lines") - 1),
-                                            lambda i: F.get("_lines", i).rlike(r"[^ \t-\r]")))
-            .withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone))
-            .withColumn(text_col, F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(
-                F.array_join(F.transform("_kept", lambda i: F.get("_lines", i)), "\n")))
-            .withColumn("removed_lines", F.when(F.col("_runs").isNull(), F.lit(0))
-                        .otherwise(F.size("_lines") - F.size("_kept")))
-            .select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines"))
+    cleaned = (keyed
+               .withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split(text_col, "\n")))
+               .withColumn("_worded", F.filter(F.sequence(F.lit(0), F.size("_lines") - 1),
+                                               lambda i: F.get("_lines", i).rlike(r"[^ \t-\r]")))
+               .withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone))
+               .withColumn(text_col, F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(
+                   F.array_join(F.transform("_kept", lambda i: F.get("_lines", i)), "\n")))
+               .withColumn("removed_lines", F.when(F.col("_runs").isNull(), F.lit(0))
+                           .otherwise(F.size("_lines") - F.size("_kept")))
+               .select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines"))
+    return settled(cleaned, text_col, "removed_lines")

@@ -15,12 +15,14 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunecast.llm.settle import settled
 from tunecast.llm.windows import with_window_hashes
 
 # ASCII white space, the only characters that part words.
 _BLANK = r"[ \t-\r]+"
 _SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 5
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
 def _repeated_words(grams: Column) -> Column:
@@ -65,7 +67,7 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     out = with_window_hashes(out, "_hashes", WINDOW, "_grams").withColumn("n_repeat_words", F.when(
         F.size(F.array_distinct("_grams")) < F.size("_grams"), _repeated_words(F.col("_grams")))
         .otherwise(F.lit(0)).cast("long"))
-    return out.drop("_words", "_lines", "_hashes", "_grams")
+    return settled(out.drop("_words", "_lines", "_hashes", "_grams"), *COUNTS)
 
 
 def base_failed() -> Column:
@@ -113,7 +115,7 @@ def quality_verdicts(docs: DataFrame, rules: dict[str, Column] | None = None,
     rules = rules or default_rules(text_col)
     total = docs.count()
     counted = text_counts(docs, text_col)
-    sample = counted.select(text_col, "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines")
+    sample = counted.select(text_col, *COUNTS)
     if total > sample_rows:
         sample = text_counts(docs.select(text_col).sample(sample_rows / total, seed), text_col)
     sample = sample.persist()
