@@ -33,39 +33,79 @@ _ROLE = re.compile(
     r"""consent|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|"""
     r"""replies|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I)
 _SPACE = re.compile(r"\s+")
+# Start tags that end an open element of the given names, unless one of the bounds lies between.
+_CELLS = frozenset("table td th caption".split())
+_ENDS = {
+    **dict.fromkeys(_BLOCKS - frozenset("body br html tbody td tfoot th thead tr option".split()) | {"menu", "dialog"},
+                    (frozenset(["p"]), _CELLS | {"button"})),
+    "option": (frozenset(["option"]), frozenset(["select"])),
+    "td": (frozenset(["td", "th"]), frozenset(["table"])),
+    "th": (frozenset(["td", "th"]), frozenset(["table"])),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset(["tbody", "thead", "tfoot"]), frozenset(["table"]))),
+}
+_ITEM_ENDS = {
+    "li": (frozenset(["li"]), _CELLS | {"ul", "ol", "menu"}),
+    "dd": (frozenset(["dd", "dt"]), _CELLS | {"dl"}),
+    "dt": (frozenset(["dd", "dt"]), _CELLS | {"dl"}),
+}
+_TABLE_PARTS = frozenset("table caption tbody thead tfoot tr td th".split())
+_DEEPEST = 512  # as in browsers
 
 
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """(text, whether it can be article text) of each block that holds text."""
     parts = _TAG.split(_UNREAD.sub(" ", page))
     lines, text = [], []
-    closing, depth, inside, has_article = "", 0, 0, False
+    opened: list[str] = []
+    articles: list[int] = []  # places in ``opened``
+    unread, has_article = -1, False  # place of the element whose text is left out
 
     def end_line() -> None:
         line = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         if line:
-            lines.append((line, not closing, inside > 0))
+            lines.append((line, unread < 0, bool(articles)))
         text.clear()
 
+    def close(names: frozenset[str], bounds: frozenset[str]) -> None:
+        """End the innermost open element of these names, and all inside it."""
+        nonlocal unread
+        for place in range(len(opened) - 1, -1, -1):
+            if opened[place] in names:
+                if 0 <= place <= unread:
+                    end_line()
+                    unread = -1
+                while articles and articles[-1] >= place:
+                    articles.pop()
+                del opened[place:]
+                return
+            if opened[place] in bounds:
+                return
+
     text.append(parts[0])
     for k in range(1, len(parts), 4):
         slash, name, attributes = parts[k], parts[k + 1].lower(), parts[k + 2]
-        if name in _BLOCKS or name in _BOILERPLATE:
+        block = name in _BLOCKS or name in _BOILERPLATE
+        if block:
             end_line()
-        if closing:
-            if name == closing:
-                depth += -1 if slash else 1
-                if not depth:
+        if slash:
+            close(frozenset([name]), frozenset(["table"]) if name in _TABLE_PARTS and name != "table"
+                  else frozenset() if name == "table" else _CELLS if block else _BLOCKS)
+        elif name not in _VOID and name not in ("html", "body"):
+            for ends in (_ITEM_ENDS, _ENDS):
+                if name in ends:
+                    close(*ends[name])
+            if len(opened) == _DEEPEST:
+                close(frozenset(opened[-1:]), frozenset())
+            if unread < 0:
+                if name in ("article", "main"):
+                    has_article = True
+                    articles.append(len(opened))
+                elif name in _BOILERPLATE or (name == "header" and not articles) or (
+                        attributes and _ROLE.search(attributes)):
                     end_line()
-                    closing = ""
-        elif not slash and name not in _VOID and name not in ("html", "body", "article", "main") and (
-                name in _BOILERPLATE or (name == "header" and not inside) or (
-                    attributes and _ROLE.search(attributes))):
-            end_line()
-            closing, depth = name, 1
-        elif name in ("article", "main"):
-            has_article = True
-            inside = max(0, inside + (-1 if slash else 1))
+                    unread = len(opened)
+            opened.append(name)
         text.append(parts[k + 3])
     end_line()
     return [(line, readable and (within or not has_article)) for line, readable, within in lines]
