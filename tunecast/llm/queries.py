@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunecast.llm.decontaminate import find_leaks
+from tunecast.llm.keys import KEY
 from tunecast.llm.licence_scan import scan_licences
 from tunecast.llm.line_dedup import drop_repeated_lines
 from tunecast.llm.main_text import extract_main_text
@@ -45,7 +46,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
-    return near_duplicates(_table(spark, tables_dir, "documents"))
+    return near_duplicates(_table(spark, tables_dir, "documents")).drop(KEY)
 
 
 def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
