@@ -12,6 +12,7 @@ from tunecast.llm.line_dedup import drop_repeated_lines
 from tunecast.llm.main_text import extract_main_text
 from tunecast.llm.near_duplicates import near_duplicates
 from tunecast.llm.quality_rules import quality_verdicts
+from tunecast.llm.source_divergence import compare_sources
 from tunecast.llm.text_encoder import default_tokenizer
 from tunecast.llm.token_files import read_token_files, write_token_files
 from tunecast.llm.toxicity import score_toxicity
@@ -74,3 +75,8 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text they decode to."""
     return digests(encode_and_decode(_table(spark, tables_dir, "documents").select("doc_id", "text"),
                                      default_tokenizer("byte_bpe_50k.json")))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and each source's typical terms."""
+    return compare_sources(_table(spark, tables_dir, "documents"))
