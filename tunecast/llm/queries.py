@@ -12,6 +12,7 @@ from tunecast.llm.line_dedup import drop_repeated_lines
 from tunecast.llm.main_text import extract_main_text
 from tunecast.llm.near_duplicates import near_duplicates
 from tunecast.llm.quality_rules import quality_verdicts
+from tunecast.llm.repeated_passages import remove_repeats, summarise_removal
 from tunecast.llm.source_divergence import compare_sources
 from tunecast.llm.text_encoder import default_tokenizer
 from tunecast.llm.token_files import read_token_files, write_token_files
@@ -80,3 +81,8 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distances between the sources of each language, and each source's typical terms."""
     return compare_sources(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand anywhere else."""
+    return summarise_removal(remove_repeats(_table(spark, tables_dir, "documents")))
