@@ -72,8 +72,8 @@ def count_terms(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame, D
                             .select(F.lit(row.lang).alias("lang"), "index", "term"), "vocabulary"))
         vectors = model.transform(part).select("source", F.unwrap_udt("vector").alias("v"))
         counts.append(stored(
-            vectors.select("source", F.col("v.values").alias("values"), F.posexplode("v.indices").alias("at", "index"))
-            .groupBy("source", "index").agg(F.sum(F.get("values", F.col("at")).cast("long")).alias("n"))
+            vectors.select("source", F.inline(F.arrays_zip("v.indices", "v.values")).alias("index", "n"))
+            .groupBy("source", "index").agg(F.sum("n").cast("long").alias("n"))
             .select(F.lit(row.lang).alias("lang"), "source", "index", "n"), "source_terms"))
     none = spark.createDataFrame([], "lang string, source string, index int, n long, term string")
     return (spark.createDataFrame(sizes, "lang string, kept long"),
@@ -114,11 +114,19 @@ def compare_sources(docs: DataFrame, min_docs: int = 3, most_terms: int = 200) -
         "lang", a, b, F.col("a_terms") * (distance(F.col("a_p"), F.col("b_p0")) - both_absent))
     in_second = beside(by_share, "b_").join(beside(groups, "a_"), "lang").where(a != b).select(
         "lang", a, b, F.col("b_terms") * (distance(F.col("a_p0"), F.col("b_p")) - both_absent))
-    in_both = beside(held.withColumnRenamed("index", "term"), "a_").join(
-        beside(held.withColumnRenamed("index", "term"), "b_").withColumnRenamed("b_term", "a_term"),
-        ["lang", "a_term"]).where(a != b).select(
-        "lang", a, b, distance(F.col("a_p"), F.col("b_p")) - distance(F.col("a_p"), F.col("b_p0"))
-        - distance(F.col("a_p0"), F.col("b_p")) + both_absent)
+
+    def change(p: str, p0: str, q: str, q0: str) -> Column:
+        return F.sum(distance(F.col(p), F.col(q)) - distance(F.col(p), F.col(q0))
+                     - distance(F.col(p0), F.col(q)) + distance(F.col(p0), F.col(q0)))
+
+    # Both directions of a pair are summed at once.
+    in_both = (beside(held, "a_").withColumnRenamed("a_index", "index")
+               .join(beside(held, "b_").withColumnRenamed("b_index", "index"), ["lang", "index"]).where(a < b)
+               .groupBy("lang", a, b).agg(change("a_p", "a_p0", "b_p", "b_p0").alias("there"),
+                                          change("b_p", "b_p0", "a_p", "a_p0").alias("back"))
+               .select("lang", F.inline(F.array(*[
+                   F.struct(x.alias("a_source"), y.alias("b_source"), F.col(value).alias("value"))
+                   for x, y, value in ((a, b, "there"), (b, a, "back"))]))))
     pairs = (in_neither.union(in_first).union(in_second).union(in_both)
              .groupBy("lang", a.alias("source"), F.lit("pair").alias("part"), b.alias("item"))
              .agg(F.sum("value").alias("value")))
