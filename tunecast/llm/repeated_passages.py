@@ -35,7 +35,7 @@ from tunecast.llm.store import stored
 _DIGIT = 100
 _PIECE = 1 << 21
 _SALTS = 8
-# Most ranges of one digit that a task compares by itself.
+# Most kinds of ranges of one digit that a task compares by itself.
 _FEW = 4096
 
 
@@ -77,9 +77,13 @@ def ranges(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
                    _signed(xxhash.xxh3_64_intdigest(piece[first:last + length], digit - first)))
 
 
-def _spread(total: str) -> Column:
-    """Tasks among which the rows of one digit are dealt out."""
-    return (1 + F.floor(F.col(total) / _FEW)).cast("int")
+def _salt(*names: str) -> Column:
+    """One of the salts that deal out rows which share a key."""
+    return F.pmod(F.xxhash64(*names), F.lit(_SALTS)).cast("int").alias("salt")
+
+
+def _every_salt() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
 
 
 def _repeated_here(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -118,41 +122,40 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     yield pd.DataFrame(rows, columns=[KEY, "first", "last", "digit", "whole"])
 
     every = stored(docs.mapInPandas(cut, f"{KEY} long, first long, last long, digit long, whole long"), "ranges")
-    # A digit may be in a large part of all texts: its ranges are dealt out by salts.
-    again = (every.groupBy("digit").agg(F.count(F.lit(1)).alias("total"), (F.min("whole") != F.max("whole")).alias("mixed"))
-             .where("total > 1").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))))
-    shared = stored(every.withColumn("salt", F.pmod(F.xxhash64(KEY, "first"), F.lit(_SALTS)).cast("int"))
-                    .join(again, ["digit", "salt"]).drop("salt"), "repeated_digits")
+    # A digit may be in a large part of all texts, so its ranges are dealt out by salts.
+    again = (every.groupBy("digit").agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
+             .where("n > 1").select("digit", "mixed", _every_salt()))
+    shared = stored(every.select("*", _salt(KEY, "first")).join(again, ["digit", "salt"]).drop("salt"), "repeated_digits")
 
     kinds = (shared.where("mixed").groupBy("digit", "whole")
-             .agg(F.count(F.lit(1)).alias("n"), F.first("total").alias("total"),
-                  F.min(F.struct(KEY, "first", "last")).alias("at")))
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(KEY, "first", "last")).alias("at")))
     wanted = kinds.groupBy(F.col("at")[KEY].alias(KEY)).agg(
-        F.collect_list(F.struct("digit", "whole", "n", "total", "at.first", "at.last")).alias("r"))
+        F.collect_list(F.struct("digit", "whole", "n", "at.first", "at.last")).alias("r"))
     spans = stored(docs.dropDuplicates([KEY]).join(wanted, KEY).select("text", F.explode("r").alias("r"))
-                   .select("r.digit", "r.whole", "r.n", "r.total", F.expr(
+                   .select("r.digit", "r.whole", "r.n", F.expr(
                        f"substring(text, int(r.first + 1), int(r.last - r.first + {length}))").alias("span")), "edges")
 
-    few = (spans.where(F.col("total") <= _FEW).select("digit", "whole", "n", "span")
+    # What a task compares by itself is bounded; digits with more kinds of ranges are
+    # cut into single suffixes that a shuffle groups.
+    large = spans.groupBy("digit").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > _FEW)
+    sized = spans.select("*", _salt("whole")).join(large.select("digit", "kinds", _every_salt()), ["digit", "salt"], "left")
+    few = (sized.where("kinds IS NULL").select("digit", "whole", "n", "span")
            .repartition("digit").sortWithinPartitions("digit")
            .mapInPandas(lambda b: _repeated_here(b, length), "digit long, whole long, a int, b int"))
-
-    many = spans.where(F.col("total") > _FEW)
-    single = stored(many.select("digit", "whole", "n", "total", "span", F.explode(
+    single = stored(sized.where("kinds IS NOT NULL").select("digit", "whole", "n", "span", F.explode(
         F.sequence(F.lit(0), F.length("span") - length)).alias("i"))
-        .select("digit", "whole", "n", "total", "i", F.xxhash64(F.substring("span", F.col("i") + 1, F.lit(length))).alias("suffix")),
+        .select("digit", "whole", "n", "i", F.xxhash64(F.substring("span", F.col("i") + 1, F.lit(length))).alias("suffix")),
         "suffixes")
-    twice = (single.groupBy("digit", "suffix").agg(F.sum("n").alias("times"), F.first("total").alias("total"))
-             .where("times > 1").select("digit", "suffix", F.explode(F.sequence(F.lit(0), _spread("total") - 1)).alias("salt")))
-    dealt = (single.withColumn("salt", F.pmod("whole", _spread("total")).cast("int"))
-             .join(twice, ["digit", "suffix", "salt"])
+    twice = (single.groupBy("digit", "suffix").agg(F.sum("n").alias("times")).where("times > 1")
+             .select("digit", "suffix", _every_salt()))
+    dealt = (single.select("*", _salt("whole")).join(twice, ["digit", "suffix", "salt"])
              .groupBy("digit", "whole").agg(F.min("i").alias("a"), F.max("i").alias("b")))
 
     # The repeated suffixes of a range start less than ``length`` bytes apart, so
     # together they cover all bytes from the first one to the end of the last one.
     edges = stored(few.union(dealt), "repeated_edges")
-    by_edge = (shared.where("mixed").withColumn("salt", F.pmod(F.xxhash64(KEY, "first"), F.lit(_SALTS)).cast("int"))
-               .join(edges.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))), ["digit", "whole", "salt"])
+    by_edge = (shared.where("mixed").select("*", _salt(KEY, "first"))
+               .join(edges.select("*", _every_salt()), ["digit", "whole", "salt"])
                .select(KEY, (F.col("first") + F.col("a")).alias("start"), (F.col("first") + F.col("b") + length).alias("end")))
     whole = shared.where("NOT mixed").select(KEY, F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     return whole.union(by_edge).groupBy(KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
