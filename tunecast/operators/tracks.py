@@ -17,6 +17,7 @@ from tunecast.functions import arrays as ax
 from tunecast.operators.numbering import number_rows
 from tunecast.operators.prepare import SONG_IDS, distinct_songs
 from tunecast.schemas import TRACKS
+from tunecast.sources.tables import nan_to_null
 
 SEGMENTS = 12
 
@@ -201,3 +202,27 @@ def scan_track_files(spark: SparkSession, root: str, file_format: str = "json",
         listing = listing.option("pathGlobFilter", glob)
     files = listing.load(root).select(F.col("_metadata.file_path").alias("file_path"))
     return df, files.join(df.select("file_path").distinct(), "file_path", "left_anti")
+
+
+def load_track_files(spark: SparkSession, root: str, features_path: str) -> DataFrame:
+    """Load a delivery of JSON and Parquet files, one track each, below ``root``.
+
+    Writes the audio features of all readable tracks to ``features_path`` and
+    returns one row per file: track_id (the file's name), format, readable, and
+    segments (the number read; NULL for an unreadable file).  A file counts as
+    readable only with its whole record; others change nothing about the rest.
+    """
+    tracks, reports = [], []
+    name = F.regexp_extract("file_path", r"([^/]+)\.[^./]+$", 1)
+    for kind in ("json", "parquet"):
+        read, unread = scan_track_files(spark, root, kind, f"*.{kind}")
+        tracks.append(read.drop("file_path"))
+        reports.append(read.select(name.alias("track_id"), F.lit(kind).alias("format"), F.lit(True).alias("readable"),
+                                   F.coalesce(F.size("segments_start"), F.lit(0)).cast("long").alias("segments")))
+        reports.append(unread.select(name, F.lit(kind), F.lit(False), F.lit(None).cast("long")))
+    good, _ = well_formed(tracks[0].unionByName(tracks[1]))
+    extract_track_features(nan_to_null(good)).write.mode("overwrite").parquet(features_path)
+    report = reports[0]
+    for other in reports[1:]:
+        report = report.union(other)
+    return report

@@ -2,9 +2,10 @@
 
 Building the catalog and fitting the forest are the expensive steps; every
 lookup, scoring and evaluation job reads their written output instead of
-recomputing them.  An artefact is written once per session and input folder
-under the shared checkpoint folder and keyed by the sizes and modification
-times of its source files, so a changed input is rebuilt, never reused.
+recomputing them.  An artefact is written once per input folder under the shared
+checkpoint folder and found again there, also by later sessions.  Its name holds
+the sizes and modification times of its source files, so a changed input is
+rebuilt, never reused.
 Reading the written Parquet back also cuts the lineage: a lost executor
 re-reads files instead of recomputing the joins.
 """
@@ -23,14 +24,18 @@ from tunecast.operators import prepare
 from tunecast.operators.forecast import artist_medians
 from tunecast.operators.matching import MatchIndex
 from tunecast.operators.training import fit_forest, labelled, split_flag, split_metrics
+from tunecast.plans.notes import exists, read_note, write_note
 from tunecast.schemas import CATALOG_COLUMNS, FEATURES
-from tunecast.session import run_dir
+from tunecast.session import run_dir, shared_dir
 from tunecast.sources.sinks import export_catalog
 from tunecast.sources.tables import Tables, table_path
 
 _LOCK = threading.Lock()
 _MEMO: dict[tuple, object] = {}
 
+#: Raise it when a change of the rules makes stored artefacts out of date.
+RULES_VERSION = 1
+
 CATALOG_SOURCES = ("songs", "plays", "downloads", "mismatch_log")
 
 
@@ -47,16 +52,29 @@ def _fingerprint(spark: SparkSession, base_dir: str, names: tuple[str, ...], ext
             total += status.getLen()
             latest = max(latest, status.getModificationTime())
         stamp.append((name, total, latest))
-    blob = json.dumps([base_dir, stamp, list(extra)], sort_keys=True)
+    blob = json.dumps([RULES_VERSION, base_dir, stamp, list(extra)], sort_keys=True)
     return hashlib.sha1(blob.encode()).hexdigest()[:16]
 
 
+def _places(value) -> list[str]:
+    """Paths that an artefact's value names."""
+    if isinstance(value, str):
+        return [value]
+    return [v for k, v in value.items() if k.endswith("_path")]
+
+
 def _memo(spark: SparkSession, key: tuple, build):
-    full = (spark.sparkContext.applicationId,) + key
+    """The artefact ``key``: from this process, else as stored by an earlier
+    session, else built now and stored."""
+    folder, name = f"{shared_dir(spark)}/tunecast/artefacts", "-".join(key)
+    full = (spark.sparkContext.applicationId, folder, name)
     with _LOCK:
         if full in _MEMO:
             return _MEMO[full]
-    value = build()
+    value = read_note(spark, folder, name)
+    if value is None or not all(exists(spark, p) for p in _places(value)):
+        value = build()
+        write_note(spark, folder, name, value)
     with _LOCK:
         _MEMO.setdefault(full, value)
         return _MEMO[full]

@@ -291,6 +291,34 @@ def train_forest(spark: SparkSession, tables_dir: str, num_trees: int = 110,
 
 
 
+def retrain_forest(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                   settings: tuple[tuple[int, int], ...] = ((100, 10), (110, 13))) -> DataFrame:
+    """Train a forest for each (trees, depth), each in a session of its own that
+    knows only the model store, and return the store's history."""
+    from tunecast.plans import model_store
+    store_dir = store_dir or run_dir(spark, "model_store")
+    for num_trees, depth in settings:
+        session = spark.newSession()
+        model_store.retrain(session, artifacts.catalog_table(session, tables_dir), store_dir, num_trees, depth)
+    return model_store.history(spark, store_dir)
+
+
+def extend_catalog(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the text delivery of further songs and return the extended catalog;
+    unreadable lines are set aside in the store."""
+    from tunecast.plans import deliveries
+    store_dir = store_dir or run_dir(spark, "extended_catalog")
+    deliveries.load_delivery(spark, Tables(spark, tables_dir).song_dump, store_dir)
+    return spark.read.parquet(deliveries.write_extended_catalog(spark, tables_dir, store_dir))
+
+
+def also_played(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every song the ten songs with the most similar listeners."""
+    from tunecast.operators import similar_songs
+    t = Tables(spark, tables_dir)
+    return similar_songs.also_played(t.plays, t.mismatch_log)
+
+
 # ---------------------------------------------------------- profiles
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +362,8 @@ def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_names(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Artist and title ids for every song; both vocabularies are written."""
     from tunecast.operators import vocabulary as vocab
-    songs = Tables(spark, tables_dir).songs
+    # Only names of songs that get both ids are numbered, so the ids are dense.
+    songs = Tables(spark, tables_dir).songs.where("artist_name IS NOT NULL AND title IS NOT NULL")
     out_dir = out_dir or run_dir(spark, "vocabulary")
     vocab.build_vocabulary(vocab.song_names(songs)).write.mode("overwrite") \
         .partitionBy("kind").parquet(f"{out_dir}/vocabulary")

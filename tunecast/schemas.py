@@ -55,10 +55,13 @@ PLAYS = _struct([("user_id", S), ("song_id", S), ("plays", L)])
 TEXT_LINES = _struct([("value", S)])
 REQUESTS = _struct([("request_id", L), ("line", S), ("received_at", T.TimestampType())])
 
+REQUEST_BATCHES = _struct([("batch_id", L), ("arrived_at", T.TimestampType()), *(
+    (f.name, f.dataType) for f in REQUESTS.fields)])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "songs": SONGS, "tracks": TRACKS, "downloads": DOWNLOADS, "likes": LIKES,
     "plays": PLAYS, "mismatch_log": TEXT_LINES, "song_dump": TEXT_LINES,
-    "requests": REQUESTS,
+    "requests": REQUESTS, "request_batches": REQUEST_BATCHES,
 }
 
 # The nine catalog columns in their exported order; the six model features in
