@@ -99,3 +99,19 @@ def test_linear_baseline_solves_the_normal_equations(spark):
     assert [r["term"] for r in table] == ["intercept", "a", "b"]
     assert [r["coefficient"] for r in table] == pytest.approx(want)
     assert [r["std_error"] for r in table] == pytest.approx(spread)
+    dependent = linear_baseline(rows.withColumn("c", 2 * F.col("a")), ["a", "c"], "y")[2]
+    assert [r["std_error"] for r in dependent] == [None] * 3
+
+
+def test_error_curve_of_one_forest(spark, tmp_path):
+    from tunecast.operators.training import error_by_tree_count, load_model, split_parts
+    rng = random.Random(3)
+    rows = (spark.createDataFrame([(i, rng.random(), rng.random()) for i in range(1500)], ["catalog_id", "a", "b"])
+            .withColumn(LABEL, F.col("a") * 1000 + F.col("b") * F.col("b")))
+    curve = error_by_tree_count(rows, ["a", "b"], str(tmp_path / "forest"), (1, 3, 6))
+    assembler, forest = load_model(str(tmp_path / "forest")).stages
+    test = assembler.transform(split_parts(rows)[1]).collect()
+    trees = [[tree.predict(r.features) for r in test] for tree in forest.trees]
+    for row in curve:
+        means = np.mean(trees[:row["num_trees"]], axis=0)
+        assert row["test_mse"] == pytest.approx(np.mean((means - [r[LABEL] for r in test]) ** 2))

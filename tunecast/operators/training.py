@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -185,22 +187,42 @@ def select_model(runs: DataFrame, budget_bytes: int = 50 * 1024 * 1024) -> DataF
         "num_trees", "depth", "test_rmse", "model_bytes")
 
 
-def error_by_tree_count(rows: DataFrame, features: Sequence[str],
+def leaf_values(spark, model_dir: str) -> DataFrame:
+    """One row with ``leaf_values``: for each tree of a saved forest the forecasts
+    of its leaves, in the order in which the forest numbers them."""
+    trees = spark.read.parquet(f"{model_dir}/stages/1_*/data")
+    leaves = (trees.where("nodeData.leftChild < 0").groupBy("treeID")
+              .agg(F.array_sort(F.collect_list(F.struct("nodeData.id", "nodeData.prediction"))).alias("nodes")))
+    return leaves.agg(F.array_sort(F.collect_list(F.struct("treeID", F.col("nodes.prediction").alias("values")))).alias("trees")) \
+        .select(F.col("trees.values").alias("leaf_values"))
+
+
+def error_by_tree_count(rows: DataFrame, features: Sequence[str], model_dir: str,
                         counts: Sequence[int] = (10, 50, 100, 200, 300, 500),
                         seed: int = 42) -> list[dict]:
-    """Holdout MSE of forests of growing size with the library's default depth."""
+    """Holdout MSE of one forest as its trees are added, with the library's
+    default depth.
+
+    The forest is fitted once, with as many trees as the greatest count.  One
+    pass finds each test row's leaf in every tree; the first n leaves' mean is
+    the forecast of the first n trees.
+    """
     train, test = split_parts(rows.select("catalog_id", *features, LABEL), seed)
-    train, test = train.persist(), test.persist()
-    out = []
-    try:
-        for n in counts:
-            model = fit_forest(train, features, n, 5, seed)
-            m = regression_metrics(predict(model, test), LABEL, "prediction")
-            out.append({"num_trees": n, "test_mse": m["mse"]})
-    finally:
-        train.unpersist()
-        test.unpersist()
-    return out
+    model = fit_forest(train, features, max(counts), 5, seed)
+    model.write().overwrite().save(model_dir)
+    model.stages[-1].setLeafCol("leaves")
+    # One row, whose size follows the forest's and not the data's.
+    values = F.broadcast(leaf_values(rows.sparkSession, model_dir))
+    by_tree = (model.transform(test).select(LABEL, vector_to_array("leaves").alias("leaves")).crossJoin(values)
+               .select(LABEL, F.zip_with("leaf_values", "leaves", lambda tree, leaf: F.get(tree, leaf.cast("int")))
+                       .alias("forecasts")))
+
+    def squared_error(n: int):
+        total = F.aggregate(F.slice("forecasts", 1, n), F.lit(0.0), lambda x, y: x + y)
+        return F.avg(F.pow(total / n - F.col(LABEL), 2)).alias(str(n))
+
+    errors = by_tree.agg(*[squared_error(n) for n in counts]).first()
+    return [{"num_trees": n, "test_mse": errors[str(n)]} for n in counts]
 
 
 def compare_feature_sets(catalog: DataFrame, features: Sequence[str] = FEATURES,
@@ -238,7 +260,7 @@ def linear_baseline(rows: DataFrame, features: Sequence[str], label: str = LABEL
     coefs = list(model.coefficients) + [model.intercept]
     try:
         se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
-    except Exception:
+    except UnsupportedOperationException:  # features that depend on each other
         se = tv = pv = [None] * len(names)
     table = [{"term": n, "coefficient": float(c),
               "std_error": None if e is None else float(e),

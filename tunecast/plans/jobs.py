@@ -513,7 +513,7 @@ def error_by_tree_count(spark: SparkSession, tables_dir: str,
                         counts=(10, 50, 100, 200, 300, 500)) -> DataFrame:
     """Holdout MSE of an eight-feature forest as trees are added."""
     from tunecast.operators.training import error_by_tree_count as curve
-    rows = curve(_baseline_rows(spark, tables_dir), BASELINE_FEATURES, counts)
+    rows = curve(_baseline_rows(spark, tables_dir), BASELINE_FEATURES, run_dir(spark, "tree_curve"), counts)
     return spark.createDataFrame([(r["num_trees"], r["test_mse"]) for r in rows],
                                  "num_trees int, test_mse double")
 
