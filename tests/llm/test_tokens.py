@@ -37,6 +37,13 @@ def test_round_trip_equals_the_library(docs):
         assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_texts_without_words_and_empty_tables(spark):
+    path = default_tokenizer("byte_bpe_50k.json")
+    rows = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string").repartition(4)
+    assert sorted((r.doc_id, r.ids, r.decoded) for r in encode_and_decode(rows, path).collect()) == [(1, [], ""), (2, [], "")]
+    assert encode_and_decode(rows.limit(0), path).count() == 0
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_give_back_every_document(docs, bits):
     path = default_tokenizer("word_bpe_49k.json")

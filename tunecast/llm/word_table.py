@@ -49,9 +49,10 @@ def word_counts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> Data
             for text in batch["text"].dropna():
                 seen.update(encoder.split(text) or ())
                 if len(seen) > _FLUSH:
-                    yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
+                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
                     seen = Counter()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+        if seen:  # an empty list of words has no type
+            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
     return (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
