@@ -39,3 +39,11 @@ def test_line_lengths_find_the_text_without_an_article_element(before, after):
 def test_short_lines_of_a_text_are_kept():
     verses = [f"A line of verse, number {k}" for k in range(12)]
     assert main_text("<div>Menu</div>" + "<br>".join(verses)) == " ".join(verses)
+
+
+@pytest.mark.parametrize("wrapper", ['class="page menu-open"', 'id="content-with-sidebar"', 'class="has-sidebar"', 'class="sidebar-left"'])
+def test_an_article_is_kept_whatever_its_wrapper_is_called(wrapper):
+    page = (f'<div class="menu">Home</div><div {wrapper}><div class="ad">Buy</div><article>{ARTICLE}'
+            '<div class="share">Share this</div></article></div>')
+    assert main_text(page) == " ".join(["At sea", *PARAGRAPHS])
+    assert main_text(page.replace("article>", "main>")) == " ".join(["At sea", *PARAGRAPHS])

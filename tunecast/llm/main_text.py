@@ -33,6 +33,7 @@ _ROLE = re.compile(
     r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|"""
     r"""consent|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|"""
     r"""replies|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I)
+_ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 _HREF = re.compile(r"\bhref\s*=", re.I)
 _SPACE = re.compile(r"\s+")
 # Start tags that end an open element of the given names, unless one of the bounds lies between.
@@ -65,8 +66,12 @@ class Line(NamedTuple):
     heading: bool
 
 
-def page_lines(page: str) -> tuple[list[Line], bool]:
-    """The lines that can be article text, and whether an article element marks them."""
+def page_lines(page: str, roles_outside: bool = True) -> tuple[list[Line], bool]:
+    """The lines that can be article text, and whether an article element marks them.
+
+    Elements whose class, id or role names a menu, an advert or the like are left
+    out, those around an article only with ``roles_outside``.
+    """
     parts = _TAG.split(_UNREAD.sub(" ", page))
     lines, text = [], []
     opened: list[str] = []
@@ -126,7 +131,7 @@ def page_lines(page: str) -> tuple[list[Line], bool]:
                     has_article = True
                     articles.append(len(opened))
                 elif name in _BOILERPLATE or (name == "header" and not articles) or (
-                        attributes and _ROLE.search(attributes)):
+                        attributes and (roles_outside or articles) and _ROLE.search(attributes)):
                     end_line()
                     inside["unread"] = len(opened)
             opened.append(name)
@@ -147,6 +152,10 @@ def main_text(page: str, window: int = 3, surge: int = 80, dive: int = 40) -> st
     If no window holds twice ``surge``, all bounds shrink with the fullest one.
     """
     lines, marked = page_lines(page)
+    if not marked and _ARTICLE.search(page):
+        # The article lies in an element whose names speak of a menu or sidebar beside it.
+        inner, marked = page_lines(page, roles_outside=False)
+        lines = inner if marked else lines
     if marked:
         return " ".join(line.text for line in lines)
     blocks = [sum(line.length for line in lines[i:i + window]) for i in range(len(lines))]

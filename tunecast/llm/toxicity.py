@@ -58,7 +58,8 @@ def select_terms(examples: DataFrame, most_terms: int) -> list[str]:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 seen[toxic].update({t for w in set((text or "").split()) for t in word_terms(w)})
             for toxic, counter in seen.items():
-                yield pd.DataFrame({"term": list(counter), "toxic": toxic, "n": list(counter.values())})
+                if counter:
+                    yield pd.DataFrame({"term": list(counter), "toxic": toxic, "n": list(counter.values())})
 
     base = examples.agg(F.avg("toxic")).first()[0] or 0.0
     rows = (examples.select("text", "toxic").mapInPandas(count, "term string, toxic int, n long")
