@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tunecast.operators.numbering import number_rows
-from tunecast.operators.quantiles import lower_medians, medians, quantiles
+from tunecast.operators.quantiles import approx_medians, column_quantiles, lower_medians, medians, quantiles
 
 
 def test_numbering_is_dense_ordered_and_layout_free(spark):
@@ -56,3 +56,26 @@ def test_median_examples(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 4.0)], "g string, v double")
     assert lower_medians(df, ["g"], "v").first()["v"] == 2.0
     assert medians(df, ["g"], "v").first()["v"] == 2.5
+
+
+def test_column_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    nan = float("nan")
+    columns = {"normal": rng.normal(size=9000).tolist(), "few_values": rng.integers(0, 3, 9000).astype(float).tolist(),
+               "two": [1.0, 4.0] + [None] * 8998, "one": [7.0] + [nan] * 8999, "none": [None] * 9000}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    probs = [0.0, 0.25, 0.5, 0.999, 1.0]
+    got = {(r.column_name, r.p): (r["quantile"], r.n) for r in column_quantiles(df, list(columns), probs).collect()}
+    present = {c: [v for v in values if v is not None and v == v] for c, values in columns.items()}
+    assert set(got) == {(c, p) for c in columns if c != "none" for p in probs}
+    for (c, p), (value, n) in got.items():
+        assert n == len(present[c]) and abs(value - np.quantile(present[c], p)) < 1e-9
+    assert column_quantiles(df.limit(0), list(columns), probs).count() == 0
+
+
+def test_approximate_medians_stay_within_a_tenth_of_the_ranks(spark):
+    values = np.random.default_rng(6).permutation(20_000).astype(float).tolist()
+    df = spark.createDataFrame([("hot" if v % 3 else "cold", v) for v in values], "g string, v double")
+    for r in approx_medians(df, ["g"], ["v"]).collect():
+        group = [v for v in values if ("hot" if v % 3 else "cold") == r.g]
+        assert 0.4 <= np.mean([v <= r.v for v in group]) <= 0.6

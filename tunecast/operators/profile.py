@@ -1,9 +1,8 @@
 """Column profiles, feature screening and exploratory distributions.
 
 Several columns are profiled in one pass by turning them into long form
-(column name, value) and grouping by the column name; quantiles come from the
-range-partitioned numbering of ``quantiles``, never from one task holding a
-column's values.
+(column name, value) and grouping by the column name; quartiles sort only the
+values near the wanted ranks.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunecast.operators.prepare import distinct_songs
-from tunecast.operators.quantiles import (column_median_values, fill_missing, quantiles,
-                                          unpivot_columns)
+from tunecast.operators.quantiles import (column_median_values, column_quantiles,
+                                          fill_missing, unpivot_columns)
 from tunecast.schemas import FEATURES, LABEL
+from tunecast.session import sync_checkpoint_dir
 
 IMPUTED_SONG_COLUMNS = ["duration", "loudness", "tempo", "artist_familiarity",
                         "artist_hotttnesss", "song_hotttnesss"]
@@ -32,7 +32,8 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def impute_median(songs: DataFrame, columns: Sequence[str] = IMPUTED_SONG_COLUMNS) -> DataFrame:
     """Distinct songs with NULL/NaN in ``columns`` replaced by each column's
     exact median over the distinct rows (mean of the middle two when even)."""
-    rows = distinct_songs(songs, ["track_id", *columns])
+    sync_checkpoint_dir(songs.sparkSession)
+    rows = distinct_songs(songs, ["track_id", *columns]).checkpoint()
     fills = column_median_values(rows, columns)
     return fill_missing(rows, fills).select("track_id", *columns)
 
@@ -47,7 +48,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
         F.count("value").alias("n"), F.count(F.lit(1)).alias("_rows"),
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    qs = quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75]) \
+    qs = column_quantiles(df, columns, [0.25, 0.5, 0.75]) \
         .groupBy("column_name").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
     qs = qs.toDF("column_name", "q1", "median", "q3")
     return basic.join(qs, "column_name", "left").select(

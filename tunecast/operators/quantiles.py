@@ -6,10 +6,15 @@ in one task.  These functions instead number the non-missing values in
 (group, value) order with ``number_rows`` — a range-partitioned sort that splits
 any large group over many tasks — and then pick the needed order statistics by
 an equi-join on the unique global row number.
+
+Quantiles of whole columns need no sort of all rows (``column_quantiles``): sketches
+bound the value range that holds each wanted rank, one more pass counts the values
+below the range, and only the values inside it are sorted.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -89,10 +94,61 @@ def unpivot_columns(df: DataFrame, columns: Sequence[str], ids: Sequence[str] =
         list(ids), list(columns), name_col, value_col)
 
 
+def _present(column: str) -> Column:
+    value = F.col(column).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                     margin: float = 0.001) -> DataFrame:
+    """Exact quantiles of whole columns, interpolated as by ``quantiles``:
+    (column_name, p, quantile, n) for columns with a present value.
+
+    ``df`` is read three times, so pass a stored table.  The ranges reach ``margin``
+    of all ranks to either side, ten times the sketches' error.  Only their bounds
+    and counts reach Spark's driver: one pair for each column and probability.
+    """
+    spark = df.sparkSession
+    values = df.select(*[_present(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    edges = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    bounds = values.agg(*[F.percentile_approx(f"c{i}", edges, int(10 / margin)).alias(f"c{i}")
+                          for i in range(len(columns))]).first()
+    ranges = [(i, c, float(p), bounds[i][2 * k], bounds[i][2 * k + 1])
+              for i, c in enumerate(columns) if bounds[i] is not None for k, p in enumerate(probs)]
+    schema = "column_name string, p double, _n long, _below long"
+    if not ranges:
+        return spark.createDataFrame([], "column_name string, p double, quantile double, n long")
+    counts = values.agg(*[F.count(f"c{i}") for i, *_ in ranges],
+                        *[F.count_if(F.col(f"c{i}") < low) for i, _, _, low, _ in ranges],
+                        *[F.count_if(F.col(f"c{i}") <= high) for i, _, _, _, high in ranges]).first()
+    size, below = len(ranges), []
+    for k, (i, name, p, _, _) in enumerate(ranges):
+        n, under, up_to = counts[k], counts[size + k], counts[2 * size + k]
+        if under <= math.floor((n - 1) * p) and math.ceil((n - 1) * p) < up_to:
+            below.append(under)
+        else:  # so few values that the margin is less than one of them
+            ranges[k] = (i, name, p, -math.inf, math.inf)
+            below.append(0)
+    inside = values.select(F.explode(F.filter(
+        F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(p).alias("p"),
+                           F.when(F.col(f"c{i}").between(low, high), F.col(f"c{i}")).alias("value"))
+                  for i, name, p, low, high in ranges]), lambda x: x["value"].isNotNull())).alias("x")).select("x.*")
+    numbered, starts = _numbered(inside, ["column_name", "p"], "value")
+    known = spark.createDataFrame([(name, p, counts[k], below[k])
+                                   for k, (_, name, p, _, _) in enumerate(ranges)], schema)
+    position = (F.col("_all") - 1) * F.col("p")
+    targets = (starts.drop(_N).join(known.withColumnRenamed("_n", "_all"), ["column_name", "p"])
+               .withColumn("_pos", position)
+               .withColumn("_lo", F.floor("_pos").cast("long") - F.col("_below"))
+               .withColumn("_hi", F.ceil("_pos").cast("long") - F.col("_below")))
+    both = _pick(numbered, _pick(numbered, targets, [], "value", "_lo"), [], "value", "_hi")
+    between = (F.col("_pos") - F.floor("_pos")) * (F.col("_hi_value") - F.col("_lo_value"))
+    return both.select("column_name", "p", (F.col("_lo_value") + between).alias("quantile"), F.col("_all").alias("n"))
+
+
 def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact median of each column over its present values: (column_name, median)."""
-    long = unpivot_columns(df, columns)
-    return medians(long, ["column_name"], "value", "median")
+    return column_quantiles(df, columns, [0.5]).select("column_name", F.col("quantile").alias("median"))
 
 
 def column_median_values(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -146,9 +146,13 @@ def split_parts(catalog: DataFrame, seed: int = 42, test_share: float = 0.1):
 
 def sweep_forest(catalog: DataFrame, out_dir: str, trees: Sequence[int] = TREE_GRID,
                  depths: Sequence[int] = DEPTH_GRID, seed: int = 42,
-                 features: Sequence[str] = FEATURES, parallelism: int = 8) -> list[dict]:
+                 features: Sequence[str] = FEATURES, parallelism: int = 8,
+                 leaf_rows: int = LEAF_ROWS) -> list[dict]:
     """Fit, save and measure one forest per grid cell on one cached split.
 
+    ``leaf_rows`` is the least number of training rows in a leaf.  On small tables
+    a high one ends the trees before the greater depths are reached.
+
     The split is persisted once and shared by every cell, so the catalog is
     read and split a single time however large the grid.  Up to
     ``parallelism`` cells are fitted at once: each fit is a sequence of small
@@ -161,7 +165,7 @@ def sweep_forest(catalog: DataFrame, out_dir: str, trees: Sequence[int] = TREE_G
     train, test = train.persist(), test.persist()
 
     def cell(n: int, depth: int) -> dict:
-        model = fit_forest(train, features, n, depth, seed)
+        model = fit_forest(train, features, n, depth, seed, minInstancesPerNode=leaf_rows)
         path = f"{out_dir}/{n}-{depth}"
         model.write().overwrite().save(path)
         m = split_metrics(model, train, test)
