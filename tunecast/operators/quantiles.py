@@ -94,11 +94,6 @@ def unpivot_columns(df: DataFrame, columns: Sequence[str], ids: Sequence[str] =
         list(ids), list(columns), name_col, value_col)
 
 
-def _present(column: str) -> Column:
-    value = F.col(column).cast("double")
-    return F.when(~F.isnan(value), value)
-
-
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                      margin: float = 0.001) -> DataFrame:
     """Exact quantiles of whole columns, interpolated as by ``quantiles``:
@@ -106,39 +101,35 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
 
     ``df`` is read three times, so pass a stored table.  The ranges reach ``margin``
     of all ranks to either side, ten times the sketches' error.  Only their bounds
-    and counts reach Spark's driver: one pair for each column and probability.
+    and counts reach Spark's driver: one row for each column and probability.
     """
     spark = df.sparkSession
-    values = df.select(*[_present(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    values = unpivot_columns(df, columns).where("value IS NOT NULL AND NOT isnan(value)")
     edges = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
-    bounds = values.agg(*[F.percentile_approx(f"c{i}", edges, int(10 / margin)).alias(f"c{i}")
-                          for i in range(len(columns))]).first()
-    ranges = [(i, c, float(p), bounds[i][2 * k], bounds[i][2 * k + 1])
-              for i, c in enumerate(columns) if bounds[i] is not None for k, p in enumerate(probs)]
-    schema = "column_name string, p double, _n long, _below long"
-    if not ranges:
-        return spark.createDataFrame([], "column_name string, p double, quantile double, n long")
-    counts = values.agg(*[F.count(f"c{i}") for i, *_ in ranges],
-                        *[F.count_if(F.col(f"c{i}") < low) for i, _, _, low, _ in ranges],
-                        *[F.count_if(F.col(f"c{i}") <= high) for i, _, _, _, high in ranges]).first()
-    size, below = len(ranges), []
-    for k, (i, name, p, _, _) in enumerate(ranges):
-        n, under, up_to = counts[k], counts[size + k], counts[2 * size + k]
-        if under <= math.floor((n - 1) * p) and math.ceil((n - 1) * p) < up_to:
-            below.append(under)
-        else:  # so few values that the margin is less than one of them
-            ranges[k] = (i, name, p, -math.inf, math.inf)
-            below.append(0)
-    inside = values.select(F.explode(F.filter(
-        F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(p).alias("p"),
-                           F.when(F.col(f"c{i}").between(low, high), F.col(f"c{i}")).alias("value"))
-                  for i, name, p, low, high in ranges]), lambda x: x["value"].isNotNull())).alias("x")).select("x.*")
+    sketches = values.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", edges, int(10 / margin)).alias("at")).collect()
+    ranges = [(r.column_name, float(p), r.n, r["at"][2 * k], r["at"][2 * k + 1])
+              for r in sketches for k, p in enumerate(probs)]
+
+    def ranged(rows: list[tuple]) -> DataFrame:
+        """Each value with the ranges of its column, of which there are a fixed few."""
+        schema = "column_name string, p double, _all long, _low double, _high double"
+        return values.join(F.broadcast(spark.createDataFrame(rows, schema)), "column_name")
+
+    counts = {(r.column_name, r.p): (r.below, r.up_to) for r in ranged(ranges).groupBy("column_name", "p").agg(
+        F.count_if(F.expr("value < _low")).alias("below"), F.count_if(F.expr("value <= _high")).alias("up_to")).collect()}
+    known = []
+    for k, (name, p, n, _, _) in enumerate(ranges):
+        below, up_to = counts[name, p]
+        if not (below <= math.floor((n - 1) * p) and math.ceil((n - 1) * p) < up_to):
+            # So few values that the margin is less than one of them: take all.
+            below, ranges[k] = 0, (name, p, n, -math.inf, math.inf)
+        known.append((name, p, n, below))
+    inside = ranged(ranges).where("value BETWEEN _low AND _high").select("column_name", "p", "value")
     numbered, starts = _numbered(inside, ["column_name", "p"], "value")
-    known = spark.createDataFrame([(name, p, counts[k], below[k])
-                                   for k, (_, name, p, _, _) in enumerate(ranges)], schema)
     position = (F.col("_all") - 1) * F.col("p")
-    targets = (starts.drop(_N).join(known.withColumnRenamed("_n", "_all"), ["column_name", "p"])
-               .withColumn("_pos", position)
+    targets = (F.broadcast(spark.createDataFrame(known, "column_name string, p double, _all long, _below long"))
+               .join(starts.drop(_N), ["column_name", "p"]).withColumn("_pos", position)
                .withColumn("_lo", F.floor("_pos").cast("long") - F.col("_below"))
                .withColumn("_hi", F.ceil("_pos").cast("long") - F.col("_below")))
     both = _pick(numbered, _pick(numbered, targets, [], "value", "_lo"), [], "value", "_hi")
