@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunecast.functions import features as fx
-from tunecast.operators import forecast, matching, prepare
+from tunecast.operators import forecast, gaps, matching, prepare
 from tunecast.plans import artifacts
 from tunecast.schemas import FEATURES
 from tunecast.session import run_dir
@@ -257,6 +257,16 @@ def resolve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("request_id", "match_kind", "catalog_id", *FEATURES)
 
 
+def catalog_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Requested songs that the catalog lacks, to decide what to add next."""
+    req, index = _requests_and_index(spark, tables_dir)
+    cached: list = []
+    out_dir = out_dir or run_dir(spark, "catalog_gaps")
+    gaps.catalog_gaps(req, index, cached).write.mode("overwrite").parquet(out_dir)
+    forecast.release(cached)
+    return spark.read.parquet(out_dir)
+
+
 # ---------------------------------------------------------------- forecast
 
 def predict_downloads(spark: SparkSession, tables_dir: str,
