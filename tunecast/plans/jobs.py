@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunecast.functions import features as fx
-from tunecast.operators import forecast, gaps, matching, prepare
+from tunecast.operators import audit, forecast, gaps, matching, prepare
 from tunecast.plans import artifacts
-from tunecast.schemas import FEATURES
+from tunecast.schemas import FEATURES, TABLE_SCHEMAS
 from tunecast.session import run_dir
 from tunecast.sources import text as textio
-from tunecast.sources.tables import Tables
+from tunecast.sources.tables import Tables, table_path
 
 REQUEST_OUT = ["request_id", "artist", "title", "match_kind", "catalog_id",
                "predicted_downloads"]
@@ -162,6 +162,28 @@ def validity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return songs.select("track_id", *fx.validity_flags())
 
 
+def audit_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number of faulty rows per check of the raw tables.
+
+    The faulty rows themselves are written below ``out_dir``, one folder per table.
+    """
+    out_dir = out_dir or run_dir(spark, "faulty_rows")
+    # Read as they are: a repeated row must repeat its NaN values too.
+    raw = {name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name)) for name in audit.CHECKS}
+    songs = raw["songs"]
+    faulty = {"songs": audit.faulty_songs(songs), "downloads": audit.faulty_downloads(raw["downloads"], songs),
+              "likes": audit.without_song(raw["likes"], songs, "track_id"),
+              "plays": audit.without_song(raw["plays"], songs, "song_id"),
+              "tracks": audit.without_song(raw["tracks"], songs, "track_id")}
+    report = []
+    for name, rows in faulty.items():
+        rows.write.parquet(f"{out_dir}/{name}")
+        found = dict(spark.read.parquet(f"{out_dir}/{name}").groupBy("problem").agg(F.sum("times")).collect())
+        total = raw[name].count()
+        report += [(name, problem, total, found.get(problem, 0)) for problem in audit.CHECKS[name]]
+    return spark.createDataFrame(report, "source string, problem string, rows bigint, faulty bigint")
+
+
 # ---------------------------------------------------------------- sources
 
 def read_songs_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
