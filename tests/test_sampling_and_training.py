@@ -38,6 +38,14 @@ def test_stratified_sample_counts(spark, mid_dir):
         .count() == 0
 
 
+def test_training_rows_are_spread_by_their_number_of_trees(spark):
+    rows = spark.range(1000).coalesce(1)
+    few, many = (training.spread_rows(rows, n, part_bytes=1_000_000) for n in (10, 500))
+    assert few.rdd.getNumPartitions() == 1
+    assert many.rdd.getNumPartitions() == 5
+    assert many.count() == 1000
+
+
 def test_small_forest_beats_the_mean_and_reloads(spark, mid_dir, tmp_path):
     cat = artifacts.catalog_table(spark, mid_dir)
     train, test = training.split_parts(cat)
