@@ -8,6 +8,7 @@ from tunecast.functions import arrays as ax
 from tunecast.operators import tracks
 from tunecast.operators.evaluate import mse_by_model
 from tunecast.operators.training import regression_metrics, select_model
+from tunecast.plans import jobs
 
 
 def test_empty_arrays(spark):
@@ -68,3 +69,11 @@ def test_select_model_rule(spark):
     best = select_model(runs).collect()
     assert [(r.num_trees, r.depth) for r in best] == [(110, 13)]
     assert select_model(runs, 1).count() == 0
+
+
+def test_both_models_are_graded_in_one_pass(spark, monkeypatch):
+    paired = spark.range(1, 4).selectExpr("id AS request_id", "cast(id AS int) AS predicted_downloads", "id * 2.0D AS truth")
+    monkeypatch.setattr(jobs, "pair_with_truth", lambda *_: paired)
+    graded = jobs.mse_by_model(spark, "")
+    assert {tuple(r) for r in graded.collect()} == {("forest", 3, 4), ("zero", 3, 18)}
+    assert graded._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
