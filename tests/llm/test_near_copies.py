@@ -28,3 +28,13 @@ def test_every_near_pair_of_families_and_chains_shares_a_class(spark):
             if (i < 120) == (j < 120) and nd.similarity(sets[i], sets[j], idf) >= 0.8]
     assert len(near) >= 140
     assert [(i, j) for i, j in near if found[i] != found[j]] == []
+
+
+def test_texts_of_a_large_group_are_compared_without_dividing_it(spark):
+    shared, texts = prose(2, 700), []
+    for i in range(60):  # unlike the first text, but each has one near copy
+        own = prose(30_000 + i, 300)
+        texts += [shared + own, shared + own[:270] + prose(40_000 + i, 30)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in nd.near_duplicates(docs, bands=4, rows=1, divisions=0).collect()}
+    assert found == {i: i - i % 2 for i in range(120)}
